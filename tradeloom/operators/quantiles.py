@@ -111,5 +111,6 @@ def ranked_quantiles(
         lo, hi = F.floor(h), F.ceil(h)
         v_lo = F.element_at("_at", lo.cast("long"))
         v_hi = F.element_at("_at", hi.cast("long"))
-        cols.append((v_lo + (h - lo) * (v_hi - v_lo)).alias(name))
+        d = h - lo
+        cols.append((v_lo * (F.lit(1.0) - d) + v_hi * d).alias(name))
     return out.select(*keys, *cols)

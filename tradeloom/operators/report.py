@@ -183,11 +183,16 @@ def describe_by(
         base = long.groupBy(key, "variable").agg(*moments)
         qs = ranked_quantiles(long, [key, "variable"], "value", QUARTILES, names)
         stats = base.join(qs, [key, "variable"], "left")
+    # A group of identical values has deviation exactly 0; the streaming
+    # update of the second moment can leave rounding noise there.
+    std = F.when((F.col("count") >= 2) & (F.col("min") == F.col("max")), F.lit(0.0)).otherwise(F.col("std"))
     return stats.select(
         key,
         "variable",
         F.col("count").cast("long").alias("count"),
-        *[F.col(c).cast("double").alias(c) for c in ("mean", "std", "min", "p25", "p50", "p75", "max")],
+        F.col("mean").cast("double").alias("mean"),
+        std.cast("double").alias("std"),
+        *[F.col(c).cast("double").alias(c) for c in ("min", "p25", "p50", "p75", "max")],
     )
 
 
