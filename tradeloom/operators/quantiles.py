@@ -92,10 +92,8 @@ def ranked_quantiles(
     wanted = []
     for p in probs:
         h = (F.col("_n") - 1) * F.lit(float(p))
-        wanted += [F.floor(h), F.ceil(h)]
-    targets = bounded_broadcast(
-        sizes.select(*keys, F.explode(F.array(*wanted)).cast("long").alias("_rank")).distinct()
-    )
+        wanted += [F.floor(h).cast("long"), F.ceil(h).cast("long")]
+    targets = bounded_broadcast(sizes.select(*keys, F.explode(F.array(*wanted)).alias("_rank")).distinct())
 
     ranked = ordered.join(spans.select("_pid", *keys, "_start", "_first"), ["_pid", *keys]).withColumn(
         "_rank", F.col("_start") + F.col("_rid") - F.col("_first")
