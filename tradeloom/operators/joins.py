@@ -16,18 +16,25 @@ from tradeloom.functions import quoted
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def checked_dimension(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """Persist a dimension and tell whether it is small enough to broadcast.
+
+    The count fills the cache, so later joins read the dimension without
+    recomputing it; the count stops reading once it passes ``max_rows``.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df, df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The dimension is persisted and counted once; the count fills the cache, so
-    the join that follows reads it without recomputing. A dimension above the
-    bound is returned unhinted and the planner falls back to a shuffle join
-    (with adaptive skew handling) instead of shipping it whole.
+    A dimension above the bound is returned unhinted and the planner falls
+    back to a shuffle join (with adaptive skew handling) instead of shipping
+    it whole.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    df, small = checked_dimension(df, max_rows)
+    return F.broadcast(df) if small else df
 
 
 def left_merge(

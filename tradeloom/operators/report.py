@@ -152,6 +152,7 @@ def describe_by(
     approx: bool = False,
     in_memory_max_rows: int = IN_MEMORY_MAX_ROWS,
     accuracy: int = APPROX_ACCURACY,
+    rows: int | None = None,
 ) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of each numeric column per key.
 
@@ -162,7 +163,8 @@ def describe_by(
     Spark's in-memory percentile only when the whole input has at most
     ``in_memory_max_rows`` rows, and the range-partitioned rank otherwise;
     ``approx=True`` uses a quantile sketch with rank error at most
-    ``n / accuracy``.
+    ``n / accuracy``. ``rows``, when known, is the number of panel rows and
+    saves counting them.
     """
     cols = list(columns) if columns is not None else numeric_columns(panel)
     long = long_values(panel, key, cols)
@@ -177,7 +179,7 @@ def describe_by(
     names = ("p25", "p50", "p75")
     if approx:
         stats = long.groupBy(key, "variable").agg(*moments, *approx_percentile_columns(v, QUARTILES, names, accuracy))
-    elif at_most_rows(panel, in_memory_max_rows):
+    elif (rows <= in_memory_max_rows) if rows is not None else at_most_rows(panel, in_memory_max_rows):
         stats = long.groupBy(key, "variable").agg(*moments, *percentile_columns(v, QUARTILES, names))
     else:
         base = long.groupBy(key, "variable").agg(*moments)

@@ -79,47 +79,90 @@ DEFAULT_PRODUCT_LEVEL = "AG2"
 NULL_PAYLOAD, NOT_JSON, NO_DATASET, EMPTY = "null_payload", "not_json", "no_dataset", "empty"
 
 
-def payload_parts(payload: Column) -> tuple[Column, Column]:
-    """Classify a raw response body and pull out its list of records.
-
-    Returns ``(records, reason)``: ``records`` is ``ARRAY<VARIANT>`` (NULL when
-    the response gives no rows) and ``reason`` is NULL for a usable response,
-    else ``null_payload``, ``not_json``, ``no_dataset`` or ``empty``.
-
-    The text is parsed once, wrapped in ``[...]``: a body that is exactly one
-    JSON value gives a one-element array, while truncated text, markup or
-    trailing junk fails to parse. The value is then either a list of records
-    or an object whose ``dataset`` member is a list; anything else (an error
-    object, a scalar) has no dataset.
+def _record_struct(fields: Sequence[tuple[str, str, str]]) -> str:
+    """A struct type string that reads a record's fields in one cast."""
+    top: dict[str, object] = {}
+    for _, path, typ in fields:
+        parts = path[2:].split(".")
+        node = top
+        for p in parts[:-1]:
+            node = node.setdefault(p, {})
+        node[parts[-1]] = typ
+
+    def render(node) -> str:
+        inner = ", ".join(f"`{k}`: {render(v) if isinstance(v, dict) else v}" for k, v in node.items())
+        return f"struct<{inner}>"
+
+    return render(top)
+
+
+def payload_parts(payload: Column, fields: Sequence[tuple[str, str, str]] = RECORD_FIELDS) -> tuple[Column, Column]:
+    """Classify a raw response body and pull out its typed records.
+
+    Returns ``(records, reason)``: ``records`` is an array of record structs
+    (NULL when the response gives no rows) and ``reason`` is NULL for a usable
+    response, else ``null_payload``, ``not_json``, ``no_dataset`` or ``empty``.
+
+    The body must be exactly one JSON value: wrapped in ``[...]`` it has to
+    parse as a one-element array, so truncated text, markup and trailing junk
+    are rejected. That check is a streaming scan that skips over the content.
+    The value is then either a list of records or an object whose ``dataset``
+    member is a list, read straight into typed structs; anything else (an
+    error object, a scalar) has no dataset. A record field that is missing,
+    JSON null or not readable as its type is NULL on its own.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
-    one_value = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
-    as_list = F.try_variant_get(wrapped, "$[0]", "array<variant>")
-    as_object = F.try_variant_get(wrapped, "$[0].dataset", "array<variant>")
-    records = F.when(one_value, F.coalesce(as_list, as_object))
+    rec = _record_struct(fields)
+    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1, F.lit(False))
+    lead = F.substring(F.regexp_replace(payload, r"^[ \t\r\n]+", ""), 1, 1)
+    as_list = F.from_json(payload, f"array<{rec}>")
+    as_object = F.from_json(payload, f"struct<dataset: array<{rec}>>").getField("dataset")
+    records = F.when(one_value & (lead == "["), as_list).when(one_value & (lead == "{"), as_object)
     reason = (
         F.when(payload.isNull(), F.lit(NULL_PAYLOAD))
-        .when(~F.coalesce(one_value, F.lit(False)), F.lit(NOT_JSON))
+        .when(~one_value, F.lit(NOT_JSON))
         .when(records.isNull(), F.lit(NO_DATASET))
         .when(F.array_size(records) == 0, F.lit(EMPTY))
     )
     return records, reason
 
 
-def parse_payloads(responses: DataFrame, keep: Sequence[str] = ("response_id", "period", "reporterCode")) -> DataFrame:
-    """Each response's parsed ``records`` (ARRAY<VARIANT>) and ``reason`` (NULL when usable)."""
-    records, reason = payload_parts(F.col("payload"))
-    return responses.select(*[c for c in keep if c in responses.columns], records.alias("records"), reason.alias("reason"))
+def spread(df: DataFrame) -> DataFrame:
+    """Give a few large-row inputs (one file, few splits) a task per core.
+
+    Parsing response bodies is CPU-bound per row; an input read as fewer
+    splits than there are cores is redistributed so every core parses. An
+    input that already has enough splits is left alone, so large landings
+    are never shuffled for this.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def parse_payloads(
+    responses: DataFrame,
+    keep: Sequence[str] = ("response_id", "period", "reporterCode"),
+    fields: Sequence[tuple[str, str, str]] = RECORD_FIELDS,
+) -> DataFrame:
+    """Each response's typed ``records`` and ``reason`` (NULL when usable)."""
+    if not responses.isStreaming:
+        responses = spread(responses)
+    kept = [c for c in keep if c in responses.columns]
+    records, reason = payload_parts(F.col("payload"), fields)
+    return responses.select(*kept, records.alias("records"), reason.alias("reason"))
 
 
 def records_of(parsed: DataFrame, fields: Sequence[tuple[str, str, str]] = RECORD_FIELDS) -> DataFrame:
     """One row per parsed record, nested fields as flat columns."""
     exploded = parsed.select("response_id", F.posexplode("records").alias("record_index", "rec"))
-    return exploded.select(
-        "response_id",
-        F.col("record_index").cast("int").alias("record_index"),
-        *[F.try_variant_get("rec", path, typ).alias(name) for name, path, typ in fields],
-    )
+    cols = []
+    for name, path, _ in fields:
+        c = F.col("rec")
+        for part in path[2:].split("."):
+            c = c.getField(part)
+        cols.append(c.alias(name))
+    return exploded.select("response_id", F.col("record_index").cast("int").alias("record_index"), *cols)
 
 
 def quarantine_of(parsed: DataFrame) -> DataFrame:
@@ -135,7 +178,7 @@ def flatten_payloads(responses: DataFrame, fields: Sequence[tuple[str, str, str]
     given. This is a narrow, per-row transformation: parsing and exploding run
     inside the scan stage with no shuffle.
     """
-    return records_of(parse_payloads(responses, ("response_id",)), fields)
+    return records_of(parse_payloads(responses, ("response_id",), fields), fields)
 
 
 def payload_quarantine(responses: DataFrame) -> DataFrame:

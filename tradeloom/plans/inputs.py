@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,35 +16,53 @@ from tradeloom.sources.tables import (
 )
 
 
-@dataclass
 class TradeTables:
-    """Landed inputs. Optional sources are ``None`` when absent."""
+    """Landed inputs of a run, opened on first use.
 
-    trade_flows: DataFrame | None
-    trade_responses: DataFrame | None
-    indicator_obs: DataFrame | None
-    code_overrides: DataFrame
-    country_codes: DataFrame | None = None
-    gravity_pairs: DataFrame | None = None
-    indicator_catalog: DataFrame | None = None
+    Optional sources are ``None`` when absent. ``code_overrides`` (the built-in
+    codes) is required. Opening a table plans its scan but reads no data.
+    """
 
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self.spark = spark
+        self.tables_dir = tables_dir
 
-def load_tables(spark: SparkSession, tables_dir: str) -> TradeTables:
-    """Open every landed table in ``tables_dir``; missing optional ones are ``None``."""
-
-    def opt(name, reader=None):
-        if not has_table(spark, tables_dir, name):
+    def _opt(self, name, reader=None) -> DataFrame | None:
+        if not has_table(self.spark, self.tables_dir, name):
             return None
         if reader is None:
-            return read_table(spark, tables_dir, name)
-        return reader(spark, table_path(tables_dir, name))
-
-    return TradeTables(
-        trade_flows=opt("trade_flows"),
-        trade_responses=opt("trade_responses"),
-        indicator_obs=opt("indicator_obs"),
-        code_overrides=read_table(spark, tables_dir, "code_overrides"),
-        country_codes=opt("country_codes", read_country_codes),
-        gravity_pairs=opt("gravity_pairs", read_gravity),
-        indicator_catalog=opt("indicator_catalog", read_indicator_catalog),
-    )
+            return read_table(self.spark, self.tables_dir, name)
+        return reader(self.spark, table_path(self.tables_dir, name))
+
+    @cached_property
+    def trade_flows(self) -> DataFrame | None:
+        return self._opt("trade_flows")
+
+    @cached_property
+    def trade_responses(self) -> DataFrame | None:
+        return self._opt("trade_responses")
+
+    @cached_property
+    def indicator_obs(self) -> DataFrame | None:
+        return self._opt("indicator_obs")
+
+    @cached_property
+    def code_overrides(self) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, "code_overrides")
+
+    @cached_property
+    def country_codes(self) -> DataFrame | None:
+        return self._opt("country_codes", read_country_codes)
+
+    @cached_property
+    def gravity_pairs(self) -> DataFrame | None:
+        return self._opt("gravity_pairs", read_gravity)
+
+    @cached_property
+    def indicator_catalog(self) -> DataFrame | None:
+        return self._opt("indicator_catalog", read_indicator_catalog)
+
+
+def load_tables(spark: SparkSession, tables_dir: str) -> TradeTables:
+    """The landed tables in ``tables_dir``."""
+    return TradeTables(spark, tables_dir)

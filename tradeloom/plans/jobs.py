@@ -11,6 +11,7 @@ wrote, read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +53,12 @@ def _panel(spark: SparkSession, tables_dir: str, options: PanelOptions = STANDAR
     return P.build_panel(sel.filtered, ind, grav)
 
 
+def _materialized_panel(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
+    """The panel computed once and kept for the aggregations over it, with its row count."""
+    panel = _panel(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    return panel, panel.count()
+
+
 # Sources --------------------------------------------------------------------
 
 
@@ -337,16 +344,21 @@ def unique_combos_by_year_approx(spark: SparkSession, tables_dir: str) -> DataFr
     return R.unique_combos_by_year_approx(_panel(spark, tables_dir))
 
 
+def _stats(spark: SparkSession, tables_dir: str, key: str) -> DataFrame:
+    panel, rows = _materialized_panel(spark, tables_dir)
+    return R.describe_by(panel, key, rows=rows)
+
+
 def stats_by_reporter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.describe_by(_panel(spark, tables_dir), "reporterISO")
+    return _stats(spark, tables_dir, "reporterISO")
 
 
 def stats_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.describe_by(_panel(spark, tables_dir), "year")
+    return _stats(spark, tables_dir, "year")
 
 
 def stats_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.describe_by(_panel(spark, tables_dir), "cmdCode")
+    return _stats(spark, tables_dir, "cmdCode")
 
 
 def stats_by_year_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -355,9 +367,9 @@ def stats_by_year_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stats_by_year_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stats_by_Year widened to one column per variable and statistic."""
-    panel = _panel(spark, tables_dir)
+    panel, rows = _materialized_panel(spark, tables_dir)
     variables = R.numeric_columns(panel)
-    return R.stats_wide(R.describe_by(panel, "year", variables), "year", variables)
+    return R.stats_wide(R.describe_by(panel, "year", variables, rows=rows), "year", variables)
 
 
 def _sheet_sizes(tables: dict[str, DataFrame]) -> DataFrame:
@@ -371,7 +383,8 @@ def _sheet_sizes(tables: dict[str, DataFrame]) -> DataFrame:
 def summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report's sheets and their row counts."""
     t = _tables(spark, tables_dir)
-    return _sheet_sizes(build_report(_panel(spark, tables_dir), t.indicator_catalog, STANDARD.series))
+    panel, rows = _materialized_panel(spark, tables_dir)
+    return _sheet_sizes(build_report(panel, t.indicator_catalog, STANDARD.series, rows=rows))
 
 
 # Estimation ------------------------------------------------------------------
@@ -418,7 +431,8 @@ def write_trade(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report written one table per sheet; its sheets and row counts read back."""
     t = _tables(spark, tables_dir)
-    tables = build_report(_panel(spark, tables_dir), t.indicator_catalog, STANDARD.series)
+    panel, rows = _materialized_panel(spark, tables_dir)
+    tables = build_report(panel, t.indicator_catalog, STANDARD.series, rows=rows)
     paths = sinks.write_report(tables, run_dir(spark, "write_report"))
     return _sheet_sizes({name: spark.read.parquet(path) for name, path in paths.items()})
 

@@ -15,11 +15,14 @@ def summary_report(
     series: Sequence[str] = indicators.DEFAULT_SERIES,
     keep_codes: bool = False,
     approx: bool = False,
+    rows: int | None = None,
 ) -> dict[str, DataFrame]:
     """The report tables by sheet name, omitting those whose columns are absent.
 
     Statistics tables are in long form (one row per key and variable). Each
-    table is one grouped aggregation over the panel with map-side combining.
+    table is one grouped aggregation over the panel with map-side combining;
+    the panel should be materialised (persisted or written and re-read) so
+    that the tables share it. ``rows`` is its row count, when known.
     """
     cols = set(panel.columns)
     numeric = report.numeric_columns(panel)
@@ -37,5 +40,5 @@ def summary_report(
         out["Unique_Combos_Year"] = combos(panel)
     for sheet, key in (("Stats_by_Reporter", "reporterISO"), ("Stats_by_Year", "year"), ("Stats_by_Product", "cmdCode")):
         if key in cols and numeric:
-            out[sheet] = report.describe_by(panel, key, numeric, approx=approx)
+            out[sheet] = report.describe_by(panel, key, numeric, approx=approx, rows=rows)
     return out

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators.panel import build_panel
@@ -54,8 +55,16 @@ def run_trade_panel(
         sinks.write_trade(selection.filtered, out_dir, options.level_name, fmt)
     if options.merge:
         panel = build_panel(selection.filtered, indicators, gravity)
-        tables_out = summary_report(panel, tables.indicator_catalog, options.series, options.keep_codes)
         if out_dir is not None:
-            sinks.write_panel(panel, out_dir, fmt)
+            # The report reads the written panel back: the panel is computed
+            # once and the report's lineage starts at durable files.
+            path = sinks.write_panel(panel, out_dir, fmt)
+            if fmt == "parquet":
+                panel = spark.read.parquet(path)
+        else:
+            panel = panel.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = panel.count()
+        tables_out = summary_report(panel, tables.indicator_catalog, options.series, options.keep_codes, rows=rows)
+        if out_dir is not None and rows > 0:
             sinks.write_report(tables_out, f"{out_dir.rstrip('/')}/Summary_Report", fmt)
     return RunOutputs(codes, gravity, indicators, selection, panel, tables_out)

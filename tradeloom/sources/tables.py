@@ -15,9 +15,31 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Column layouts of the landed tables whose columns are known in advance.
+# Reading with a declared schema skips the footer-inference job, and a
+# column a file lacks reads as NULL.
+TABLE_SCHEMAS = {
+    "trade_flows": (
+        "period string, typeCode string, freqCode string, reporterCode string, reporterISO string, "
+        "reporterDesc string, flowCode string, partnerCode string, partnerISO string, partnerDesc string, "
+        "partner2Code string, clCode string, cmdCode string, cmdDesc string, customsCode string, "
+        "motCode string, qtyUnitCode string, quantity double, netWgt double, trade_value double, "
+        "isReported boolean, fetched_at timestamp_ntz"
+    ),
+    "trade_responses": "response_id bigint, period string, reporterCode string, requested_at timestamp_ntz, payload string",
+    "indicator_obs": "economy string, time string, series string, value double",
+    "country_codes": "row_id bigint, ISO3 string, CountryCode string, CountryName string",
+    "code_overrides": "ISO3 string, CountryCode string",
+    "indicator_catalog": "row_id bigint, ID string, Description string, Topic string",
+}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one landed Parquet table by name."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read one landed Parquet table by name, with its declared schema when known."""
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def has_table(spark: SparkSession, tables_dir: str, name: str) -> bool:
@@ -55,11 +77,12 @@ def _text_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.select(order.alias("row_id"), *[F.col(f"`{c}`") for c in df.columns])
 
 
-def read_text_table(spark: SparkSession, path: str) -> DataFrame:
+def read_text_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a table whose fields are text, from Parquet or a ``.csv`` file or folder."""
     if path.endswith(".csv") or path.rstrip("/").endswith("_csv"):
         return _text_csv(spark, path)
-    return spark.read.parquet(path)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 def read_gravity(spark: SparkSession, path: str) -> DataFrame:
@@ -75,11 +98,11 @@ def read_gravity(spark: SparkSession, path: str) -> DataFrame:
 
 def read_country_codes(spark: SparkSession, path: str) -> DataFrame:
     """The user's ISO3 to numeric-code mapping as text, exactly as stored, in file order."""
-    raw = read_text_table(spark, path)
+    raw = read_text_table(spark, path, TABLE_SCHEMAS["country_codes"])
     return raw.select("row_id", F.col("ISO3").cast("string"), F.col("CountryCode").cast("string"))
 
 
 def read_indicator_catalog(spark: SparkSession, path: str) -> DataFrame:
     """The indicator series list (``ID``, ``Description``) as stored, in file order."""
-    raw = read_text_table(spark, path)
+    raw = read_text_table(spark, path, TABLE_SCHEMAS["indicator_catalog"])
     return raw.select("row_id", F.col("ID").cast("string"), F.col("Description").cast("string"))
