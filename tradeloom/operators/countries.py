@@ -70,32 +70,19 @@ def last_wins_lookup(df: DataFrame, key: str, value: str, order: str) -> DataFra
     )
 
 
-def builtin_codes(overrides: DataFrame) -> DataFrame:
-    """The built-in ISO3 to code overlay, one row per ISO3."""
-    return overrides.groupBy("ISO3").agg(F.max("CountryCode").alias("CountryCode"))
-
-
 def overlay_country_codes(user_map: DataFrame | None, overrides: DataFrame) -> DataFrame:
     """Unite a user code map with the built-in codes; the built-in code wins.
 
     Output columns ``ISO3``, ``CountryCode`` and ``source`` (``builtin`` or
-    ``user``). Without a user map the built-in codes stand alone.
+    ``user``). Without a user map the built-in codes stand alone. Both tables
+    are stacked with a priority and reduced per ISO3, which takes one small
+    aggregation and no join.
     """
-    b = builtin_codes(overrides).select(
-        F.col("ISO3").alias("b_iso"), F.col("CountryCode").alias("b_code")
-    )
-    if user_map is None:
-        return b.select(
-            F.col("b_iso").alias("ISO3"),
-            F.col("b_code").alias("CountryCode"),
-            F.lit("builtin").alias("source"),
-        )
-    u = user_map.select(F.col("ISO3").alias("u_iso"), F.col("CountryCode").alias("u_code"))
-    j = u.join(b, u["u_iso"] == b["b_iso"], "full")
-    return j.select(
-        F.coalesce("b_iso", "u_iso").alias("ISO3"),
-        F.coalesce("b_code", "u_code").alias("CountryCode"),
-        F.when(F.col("b_iso").isNotNull(), F.lit("builtin")).otherwise(F.lit("user")).alias("source"),
+    b = overrides.select("ISO3", "CountryCode", F.lit(1).alias("_prio"))
+    rows = b if user_map is None else user_map.select("ISO3", "CountryCode", F.lit(0).alias("_prio")).unionByName(b)
+    return rows.groupBy("ISO3").agg(
+        F.max_by("CountryCode", F.struct("_prio", "CountryCode")).alias("CountryCode"),
+        F.when(F.max("_prio") == 1, F.lit("builtin")).otherwise(F.lit("user")).alias("source"),
     )
 
 
