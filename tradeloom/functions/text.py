@@ -61,12 +61,38 @@ def zero_pad(c: Column | str, width: int = 3) -> Column:
     return F.when(F.length(c) < width, F.lpad(c, width, "0")).otherwise(c)
 
 
+def sql_text(value: str) -> str:
+    """A SQL string literal of ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+NULL_TOKENS_SQL = ", ".join(sql_text(t) for t in NULL_TOKENS)
+
+
+def null_tokens_sql(expr: str) -> str:
+    """SQL form of :func:`null_tokens` over a SQL expression."""
+    return f"CASE WHEN {expr} IN ({NULL_TOKENS_SQL}) THEN CAST(NULL AS STRING) ELSE {expr} END"
+
+
 def null_tokens(c: Column | str) -> Column:
     """Null out whole values that mean "missing" in text sources."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(null_tokens_sql("`" + c.replace("`", "``") + "`"))
     return F.when(c.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
+def in_list(c: Column | str, values) -> Column:
+    """Membership in a literal list, built as one expression.
+
+    For a column name this is ``name IN (...)``, which reaches a Parquet scan
+    as a pushed filter; for a computed column it is an array lookup.
+    """
+    items = ", ".join(sql_text(v) if isinstance(v, str) else repr(int(v)) for v in values)
+    if isinstance(c, str):
+        return F.expr(f"`{c.replace('`', '``')}` IN ({items})")
+    return F.array_contains(F.expr(f"array({items})"), c)
+
+
 def nan_to_null(c: Column | str) -> Column:
     """Turn a floating-point NaN into SQL NULL so aggregates skip it."""
     c = _col(c)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.functions import canonical_pair, null_tokens, pair_key, read_number
+from tradeloom.functions import canonical_pair, pair_key, quoted, read_number
+from tradeloom.functions.text import null_tokens_sql
 
 # The directed pair attributes a gravity source may carry, in catalog order.
 # These names must match the source's column names.
@@ -47,13 +48,14 @@ def gravity_columns(available: Sequence[str], variables: Sequence[str] | str | N
 
 def null_text_tokens(raw: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
     """Null the whole-value missing markers in every text column."""
-    cols = []
+    exprs = []
     for f in raw.schema.fields:
+        q = quoted(f.name)
         if f.name in keep or f.dataType.typeName() != "string":
-            cols.append(F.col(f.name))
+            exprs.append(q)
         else:
-            cols.append(null_tokens(F.col(f.name)).alias(f.name))
-    return raw.select(*cols)
+            exprs.append(f"{null_tokens_sql(q)} AS {q}")
+    return raw.selectExpr(*exprs)
 
 
 def select_gravity_variables(

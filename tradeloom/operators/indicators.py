@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions import nan_to_null
+from tradeloom.functions.text import in_list
 from tradeloom.operators.joins import bounded_broadcast
 
 # The indicator series attached to a panel unless others are requested.
@@ -49,9 +50,9 @@ def scan_indicators(
     economy). Series and period filters are plain ``IN`` lists that reach the
     Parquet scan; the country list is a broadcast semi-join. NaN becomes NULL.
     """
-    df = obs.where(F.col("series").isin(*series))
+    df = obs.where(in_list("series", series))
     if years is not None:
-        df = df.where(F.col("time").isin(*[time_key(y) for y in years]))
+        df = df.where(in_list("time", [time_key(y) for y in years]))
     if countries is not None:
         keys = countries.select(F.col(countries.columns[0]).alias("economy")).distinct()
         df = df.join(bounded_broadcast(keys), "economy", "left_semi")
@@ -118,14 +119,14 @@ def label_table(
     """
     if keep_codes or catalog is None:
         return [(s, s) for s in series]
-    order = "row_id" if "row_id" in catalog.columns else None
-    picked = catalog.where(F.col("ID").isin(*series))
-    if order is None:
-        rows = picked.groupBy("ID").agg(F.last("Description").alias("label")).collect()
-    else:
-        rows = picked.groupBy("ID").agg(F.max_by("Description", order).alias("label")).collect()
-    found = {r["ID"]: r["label"] for r in rows}
-    return [(s, found.get(s, s)) for s in series]
+    order = F.col("row_id") if "row_id" in catalog.columns else F.lit(0)
+    # Only the catalog rows of the requested series are read back.
+    rows = catalog.where(F.col("ID").isin(*series)).select("ID", "Description", order.alias("_o")).collect()
+    found: dict[str, tuple] = {}
+    for r in rows:
+        if r["ID"] not in found or r["_o"] >= found[r["ID"]][0]:
+            found[r["ID"]] = (r["_o"], r["Description"])
+    return [(s, found[s][1] if s in found else s) for s in series]
 
 
 def indicator_labels(

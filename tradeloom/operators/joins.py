@@ -10,31 +10,51 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions import quoted
 
-# Largest dimension, in rows, that is shipped whole to every task. The
-# dimensions of a trade panel are keyed by country, country-year or country
-# pair, so they stay far below this however large the facts grow.
+# Largest dimension, in estimated bytes, that is shipped whole to every task.
+# The dimensions of a trade panel are keyed by country, country-year or
+# country pair, so they stay far below this however large the facts grow.
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+
+# Largest derived table, in rows, that is broadcast after counting it.
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def checked_dimension(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Persist a dimension and tell whether it is small enough to broadcast.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes, or ``None`` if unavailable.
 
-    The count fills the cache, so later joins read the dimension without
-    recomputing it; the count stops reading once it passes ``max_rows``.
+    Without column statistics the estimate comes from the sizes of the files
+    scanned and never shrinks through a filter or an aggregate, so for a
+    dimension built from landed tables it is an upper bound of the rows kept.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return df, df.limit(max_rows + 1).count() <= max_rows
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark a dimension for broadcast when its estimated size is at most ``max_bytes``.
 
-    A dimension above the bound is returned unhinted and the planner falls
-    back to a shuffle join (with adaptive skew handling) instead of shipping
-    it whole.
+    The check costs no job. A dimension above the bound is returned unhinted,
+    and the planner falls back to a shuffle join (with adaptive skew handling)
+    instead of shipping it whole. Where no estimate is available the rows are
+    counted instead.
     """
-    df, small = checked_dimension(df, max_rows)
-    return F.broadcast(df) if small else df
+    size = estimated_bytes(df)
+    if size is None:
+        return counted_broadcast(df)
+    return F.broadcast(df) if size <= max_bytes else df
+
+
+def counted_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Persist a small derived table and broadcast it if it has at most ``max_rows`` rows.
+
+    For tables whose estimate says nothing (a few rows summarising a large
+    input). The count fills the cache, so the join that follows reads it
+    without recomputing; it stops reading once it passes ``max_rows``.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def left_merge(
@@ -50,7 +70,8 @@ def left_merge(
     The output is every left column in its place, then the right non-key
     columns. Non-key names present on both sides get ``suffixes`` (compared
     case-insensitively, as Spark resolves names). Keys match by plain
-    equality; dimension keys are never NULL.
+    equality; dimension keys are never NULL. A broadcast mark on ``right``
+    is kept.
     """
     right_keys = set(right_on) if drop_right_keys else set()
     right_vals = [c for c in right.columns if c not in right_keys]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions import canonical_pair, pair_key
-from tradeloom.operators.joins import bounded_broadcast, checked_dimension, left_merge
+from tradeloom.operators.joins import bounded_broadcast, left_merge
 from tradeloom.operators.trade import derive_year
 
 ROLES = {"reporter": "reporterISO", "partner": "partnerISO"}
@@ -29,17 +29,14 @@ def suffix_role(indicators: DataFrame, role: str) -> DataFrame:
     return indicators.toDF(*names)
 
 
-def attach_indicators(trade: DataFrame, indicators: DataFrame, role: str, small: bool | None = None) -> DataFrame:
+def attach_indicators(trade: DataFrame, indicators: DataFrame, role: str) -> DataFrame:
     """Add one role's indicators for the record's year; unmatched rows get NULLs.
 
-    The indicator table has one row per country-year, so it is broadcast (once
-    its size is checked) and the join adds no rows and never shuffles the
-    facts. ``small`` passes on a size check already made.
+    The indicator table has one row per country-year, so it is broadcast
+    (after its size check) and the join adds no rows and never shuffles the
+    facts.
     """
-    if small is None:
-        indicators, small = checked_dimension(indicators)
-    dim = suffix_role(indicators, role)
-    dim = F.broadcast(dim) if small else dim
+    dim = bounded_broadcast(suffix_role(indicators, role))
     key = ROLES[role]
     return left_merge(trade, dim, [key, "year"], [key, "year"])
 
@@ -70,9 +67,8 @@ def build_panel(trade: DataFrame, indicators: DataFrame | None, gravity: DataFra
     """
     panel = derive_year(trade)
     if indicators is not None:
-        indicators, small = checked_dimension(indicators)
-        panel = attach_indicators(panel, indicators, "reporter", small)
-        panel = attach_indicators(panel, indicators, "partner", small)
+        panel = attach_indicators(panel, indicators, "reporter")
+        panel = attach_indicators(panel, indicators, "partner")
     return attach_gravity(panel, gravity)
 
 

@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeloom.operators.joins import bounded_broadcast
+from tradeloom.operators.joins import counted_broadcast
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -36,12 +36,42 @@ def at_most_rows(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def percentile_columns(values: Column, probs: Sequence[float], names: Sequence[str]) -> list[Column]:
-    """Exact interpolated percentiles via Spark's in-memory ``percentile``."""
-    arr = F.percentile(values, F.array(*[F.lit(float(p)) for p in probs]))
+def percentile_columns(
+    values: Column, probs: Sequence[float], names: Sequence[str], frequency: Column | None = None
+) -> list[Column]:
+    """Exact interpolated percentiles via Spark's in-memory ``percentile``.
+
+    With ``frequency`` each row stands for that many copies of its value.
+    """
+    ps = F.array(*[F.lit(float(p)) for p in probs])
+    arr = F.percentile(values, ps) if frequency is None else F.percentile(values, ps, frequency)
     return [arr.getItem(i).alias(n) for i, n in enumerate(names)]
 
 
+def counted_quantiles(
+    long: DataFrame,
+    keys: Sequence[str],
+    value: str = "value",
+    probs: Sequence[float] = QUARTILES,
+    names: Sequence[str] = ("p25", "p50", "p75"),
+) -> DataFrame:
+    """Exact quantiles per group from the count of each distinct value.
+
+    Values are first counted per ``(group, value)``, a fully distributed
+    aggregation whose key includes the value, so a hot group is spread out.
+    The in-memory percentile then holds one entry per distinct value of a
+    group, not one per row: panel columns repeat a few values (years,
+    indicator values of each country-year) many times.
+    """
+    keys = list(keys)
+    counts = (
+        long.where(F.col(value).isNotNull())
+        .groupBy(*keys, value)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return counts.groupBy(*keys).agg(*percentile_columns(F.col(value), probs, names, F.col("_n")))
+
+
 def approx_percentile_columns(
     values: Column, probs: Sequence[float], names: Sequence[str], accuracy: int = APPROX_ACCURACY
 ) -> list[Column]:
@@ -86,14 +116,14 @@ def ranked_quantiles(
     )
     w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_start", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-    spans = bounded_broadcast(spans)
+    spans = counted_broadcast(spans)
     sizes = spans.groupBy(*keys).agg(F.sum("_cnt").alias("_n"))
 
     wanted = []
     for p in probs:
         h = (F.col("_n") - 1) * F.lit(float(p))
         wanted += [F.floor(h).cast("long"), F.ceil(h).cast("long")]
-    targets = bounded_broadcast(sizes.select(*keys, F.explode(F.array(*wanted)).alias("_rank")).distinct())
+    targets = counted_broadcast(sizes.select(*keys, F.explode(F.array(*wanted)).alias("_rank")).distinct())
 
     ranked = ordered.join(spans.select("_pid", *keys, "_start", "_first"), ["_pid", *keys]).withColumn(
         "_rank", F.col("_start") + F.col("_rid") - F.col("_first")

@@ -15,7 +15,7 @@ from tradeloom.operators.quantiles import (
     QUARTILES,
     approx_percentile_columns,
     at_most_rows,
-    percentile_columns,
+    counted_quantiles,
     ranked_quantiles,
 )
 
@@ -160,8 +160,9 @@ def describe_by(
     non-NULL values in the group (NaN counts as NULL); ``std`` is NULL below two
     values and a variable with no values keeps its row with count 0.
     Quartiles are interpolated at position ``(n - 1) p``. Exact quartiles use
-    Spark's in-memory percentile only when the whole input has at most
-    ``in_memory_max_rows`` rows, and the range-partitioned rank otherwise;
+    Spark's in-memory percentile over per-value counts only when the whole
+    input has at most ``in_memory_max_rows`` rows (so no group can hold more
+    distinct values), and the range-partitioned rank otherwise;
     ``approx=True`` uses a quantile sketch with rank error at most
     ``n / accuracy``. ``rows``, when known, is the number of panel rows and
     saves counting them.
@@ -180,7 +181,9 @@ def describe_by(
     if approx:
         stats = long.groupBy(key, "variable").agg(*moments, *approx_percentile_columns(v, QUARTILES, names, accuracy))
     elif (rows <= in_memory_max_rows) if rows is not None else at_most_rows(panel, in_memory_max_rows):
-        stats = long.groupBy(key, "variable").agg(*moments, *percentile_columns(v, QUARTILES, names))
+        base = long.groupBy(key, "variable").agg(*moments)
+        qs = counted_quantiles(long, [key, "variable"], "value", QUARTILES, names)
+        stats = base.join(qs, [key, "variable"], "left")
     else:
         base = long.groupBy(key, "variable").agg(*moments)
         qs = ranked_quantiles(long, [key, "variable"], "value", QUARTILES, names)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeloom.functions import nan_to_null, read_whole_int
-from tradeloom.operators.joins import bounded_broadcast
+from tradeloom.functions.text import in_list
+from tradeloom.operators.joins import bounded_broadcast, counted_broadcast
 
 # Landed trade record columns, in file order, with their types.
 TRADE_FIELDS = (
@@ -243,7 +244,7 @@ def trade_selection(
     if prod is not None:
         cond = cond & prod
     if years is not None:
-        cond = cond & read_whole_int("period").isin(*sorted({int(y) for y in years}))
+        cond = cond & in_list(read_whole_int("period"), sorted({int(y) for y in years}))
     return cond
 
 
@@ -277,7 +278,7 @@ def filter_partners(trade: DataFrame, partners: Iterable[str] | DataFrame | None
         return trade
     if isinstance(partners, DataFrame):
         keys = partners.select(F.col(partners.columns[0]).alias("partnerISO")).where(F.col("partnerISO").isNotNull()).distinct()
-        return trade.join(bounded_broadcast(keys), "partnerISO", "left_semi").select(*trade.columns)
+        return trade.join(counted_broadcast(keys), "partnerISO", "left_semi").select(*trade.columns)
     items = list(partners)
     if items == ["all"]:
         return trade
