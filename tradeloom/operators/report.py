@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,7 +67,10 @@ def country_year_matrix(panel: DataFrame) -> DataFrame:
         panel.where(F.col("reporterISO").isNotNull() & F.col("year").isNotNull())
         .groupBy("reporterISO", "year")
         .agg(F.count(F.lit(1)).alias("n"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # One pass over the panel fills the small cached table; the year list and
+    # the pivot both read it.
     years = sorted(r["year"] for r in counts.select("year").distinct().collect())
     wide = counts.groupBy("reporterISO").pivot("year", years).agg(F.sum("n"))
     return wide.select(
