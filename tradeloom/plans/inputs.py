@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradeloom.sources.builtin_codes import builtin_code_table
 from tradeloom.sources.tables import (
     has_table,
     read_country_codes,
@@ -19,8 +20,9 @@ from tradeloom.sources.tables import (
 class TradeTables:
     """Landed inputs of a run, opened on first use.
 
-    Optional sources are ``None`` when absent. ``code_overrides`` (the built-in
-    codes) is required. Opening a table plans its scan but reads no data.
+    Optional sources are ``None`` when absent; without a ``code_overrides``
+    table the standard reporter codes are the built-in overlay. Opening a
+    table plans its scan but reads no data.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
@@ -48,7 +50,9 @@ class TradeTables:
 
     @cached_property
     def code_overrides(self) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, "code_overrides")
+        """The built-in code overlay: the ``code_overrides`` table, else the standard codes."""
+        table = self._opt("code_overrides")
+        return table if table is not None else builtin_code_table(self.spark)
 
     @cached_property
     def country_codes(self) -> DataFrame | None:
