@@ -27,6 +27,7 @@ from tradeloom.plans import prepare
 from tradeloom.plans.inputs import TradeTables, load_tables
 from tradeloom.plans.options import ALL_YEARS, PanelOptions
 from tradeloom.plans.report import summary_report as build_report
+from tradeloom.plans.run import run_trade_panel as run_all
 from tradeloom.session import run_dir
 from tradeloom.sources import sinks
 from tradeloom.sources.tables import table_path
@@ -144,6 +145,12 @@ def resolve_reporters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.resolve_reporters(_codes(t), requested)
 
 
+def unresolved_reporters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed reporter ISO3 codes the code table lacks; a run gets no trade for them."""
+    t = _tables(spark, tables_dir)
+    return C.unresolved_reporters(C.resolve_reporters(_codes(t), t.trade_flows.select("reporterISO").distinct()))
+
+
 def sorted_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct numeric reporter codes in ascending order, with their position."""
     return C.sorted_keys(_codes(_tables(spark, tables_dir)))
@@ -437,6 +444,25 @@ def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _sheet_sizes({name: spark.read.parquet(path) for name, path in paths.items()})
 
 
+def write_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enriched panel written as Merged_Trade_WB_CEPII and read back."""
+    out = run_dir(spark, "write_panel")
+    return spark.read.parquet(sinks.write_panel(_panel(spark, tables_dir), out))
+
+
+def run_trade_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole run written to a new folder; each output with its row count read back."""
+    out = run_dir(spark, "run_trade_panel")
+    run_all(spark, tables_dir, out, STANDARD)
+    names = ["WorldBank_Data", "UNComtrade_AG2", "UNComtrade_AG2_Merged", "Slice_Coverage", "Payload_Quarantine", "Merged_Trade_WB_CEPII"]
+    written = {n: spark.read.parquet(f"{out}/{n}") for n in names}
+    report_dir = f"{out}/Summary_Report"
+    for sheet in ("Yearly_Reporters", "CountryYearMatrix", "MissingData", "ProductSummary", "WB_Variable_Map",
+                  "Unique_Combos_Year", "Stats_by_Reporter", "Stats_by_Year", "Stats_by_Product"):
+        written[f"Summary_Report/{sheet}"] = spark.read.parquet(f"{report_dir}/{sheet}")
+    return _sheet_sizes(written).withColumnRenamed("sheet", "output")
+
+
 # Streams ---------------------------------------------------------------------
 
 

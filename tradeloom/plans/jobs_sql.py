@@ -266,6 +266,9 @@ SELECT DISTINCT upper(c) AS ISO3 FROM (
 ORACLE_SQL["resolve_reporters"] = _with(CLEAN_CODES_CTE) + """
 SELECT r.ISO3, c.CountryCode FROM (SELECT DISTINCT upper(reporterISO) AS ISO3 FROM trade_flows WHERE reporterISO IS NOT NULL) r
 LEFT JOIN codes c ON c.ISO3 = r.ISO3"""
+ORACLE_SQL["unresolved_reporters"] = _with(CLEAN_CODES_CTE) + """
+SELECT DISTINCT upper(reporterISO) AS ISO3 FROM trade_flows
+WHERE reporterISO IS NOT NULL AND upper(reporterISO) NOT IN (SELECT ISO3 FROM codes)"""
 ORACLE_SQL["sorted_keys"] = _with(CLEAN_CODES_CTE) + """
 SELECT CAST(row_number() OVER (ORDER BY reporterCode) AS INTEGER) AS position, reporterCode
 FROM (SELECT DISTINCT CountryCode AS reporterCode FROM codes WHERE CountryCode IS NOT NULL)"""

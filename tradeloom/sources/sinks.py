@@ -83,5 +83,13 @@ def write_panel(panel: DataFrame, out_dir: str, fmt: str = "parquet") -> str:
 
 
 def write_report(tables: Mapping[str, DataFrame], out_dir: str, fmt: str = "parquet") -> dict[str, str]:
-    """Write each report table under its sheet name; nothing for an empty report."""
-    return {name: write_table(df, _out(out_dir, name), fmt) for name, df in tables.items()}
+    """Write each report table under its sheet name, sorted by its leading key.
+
+    Report tables are small (one row per key, or per key and variable), so
+    the sort is a cheap range shuffle of a summary, never of the facts.
+    """
+    out = {}
+    for name, df in tables.items():
+        keys = [c for c in ("reporterISO", "year", "cmdCode", "variable", "WB_Code") if c in df.columns]
+        out[name] = write_table(df.orderBy(*keys) if keys else df, _out(out_dir, name), fmt)
+    return out
