@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions import nan_to_null
-from tradeloom.functions.text import in_list
+from tradeloom.functions import quoted
+from tradeloom.functions.text import in_list, sql_text
 from tradeloom.operators.joins import bounded_broadcast
 
 # The indicator series attached to a panel unless others are requested.
@@ -91,17 +92,16 @@ def pivot_indicators(
     columns are conditional aggregates, which is what a pivot compiles to.
     """
     names = list(names) if names is not None else [coded_name(s) for s in series]
-    v = nan_to_null("value")
+    v = "nanvl(value, CAST(NULL AS DOUBLE))"
+    where = ", ".join(quoted(k) for k in keys)
     aggs = []
     for s, name in zip(series, names):
-        hit = F.col("series") == F.lit(s)
-        hi = F.max(F.when(hit, v))
-        lo = F.min(F.when(hit, v))
-        rows = F.count(F.when(hit, F.lit(1)))
-        filled = F.count(F.when(hit, v))
-        conflict = (hi != lo) | ((filled > 0) & (filled < rows))
-        msg = F.concat(F.lit(f"conflicting values for series {s} at "), F.concat_ws("/", *[F.col(k) for k in keys]))
-        aggs.append(F.when(conflict, F.raise_error(msg)).otherwise(hi).cast("double").alias(name))
+        hit = f"series = {sql_text(s)}"
+        hi, lo = f"max(CASE WHEN {hit} THEN {v} END)", f"min(CASE WHEN {hit} THEN {v} END)"
+        rows, filled = f"count(CASE WHEN {hit} THEN 1 END)", f"count(CASE WHEN {hit} THEN {v} END)"
+        conflict = f"({hi} <> {lo} OR ({filled} > 0 AND {filled} < {rows}))"
+        msg = f"concat({sql_text('conflicting values for series ' + s + ' at ')}, concat_ws('/', {where}))"
+        aggs.append(F.expr(f"CAST(CASE WHEN {conflict} THEN raise_error({msg}) ELSE {hi} END AS DOUBLE)").alias(name))
     return obs.groupBy(*keys).agg(*aggs)
 
 

@@ -87,11 +87,13 @@ def left_merge(
         cond = term if cond is None else cond & term
     joined = left.join(r, cond, "left")
 
+    # Left names and the tagged right names are distinct, so the output can be
+    # selected by name in one projection.
     out = []
     for c in left.columns:
         alias = c + suffixes[0] if c.lower() in right_lower else c
-        out.append(left[quoted(c)].alias(alias))
+        out.append(f"{quoted(c)} AS {quoted(alias)}")
     for c in right_vals:
         alias = c + suffixes[1] if c.lower() in left_lower else c
-        out.append(r[rname[c]].alias(alias))
-    return joined.select(*out)
+        out.append(f"{quoted(rname[c])} AS {quoted(alias)}")
+    return joined.selectExpr(*out)

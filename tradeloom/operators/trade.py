@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeloom.functions import nan_to_null, read_whole_int
+from tradeloom.functions import quoted, read_whole_int
 from tradeloom.functions.text import in_list
 from tradeloom.operators.joins import bounded_broadcast, counted_broadcast
 
@@ -189,19 +189,20 @@ def payload_quarantine(responses: DataFrame) -> DataFrame:
 
 def conform(df: DataFrame, fields: Sequence[tuple[str, str]] = EXTRACT_FIELDS) -> DataFrame:
     """Align an extract to one schema by name; absent columns are NULL, NaN is NULL."""
-    have = set(df.columns)
-    cols = []
+    have = dict(df.dtypes)
+    exprs = []
     for name, typ in fields:
-        if name in have:
-            c = F.col(name)
-            if dict(df.dtypes)[name] != typ:
-                c = c.try_cast(typ)
+        q = quoted(name)
+        if name not in have:
+            e = f"CAST(NULL AS {typ})"
+        elif have[name] != typ:
+            e = f"TRY_CAST({q} AS {typ})"
         else:
-            c = F.lit(None).cast(typ)
+            e = q
         if typ == "double":
-            c = nan_to_null(c)
-        cols.append(c.alias(name))
-    return df.select(*cols)
+            e = f"nanvl({e}, CAST(NULL AS DOUBLE))"
+        exprs.append(f"{e} AS {q}")
+    return df.selectExpr(*exprs)
 
 
 def union_extracts(*extracts: DataFrame, fields: Sequence[tuple[str, str]] = EXTRACT_FIELDS) -> DataFrame:
