@@ -75,3 +75,14 @@ def test_approx_distinct_triples_within_five_percent(spark):
     for y, a, b, c in rows:
         brute.setdefault(y, set()).add((a, b, c))
     assert exact == {y: len(s) for y, s in brute.items()}
+
+
+def test_global_positions_follow_code_point_order(spark):
+    from tradeloom.operators.ranking import global_positions
+
+    rng = random.Random(5)
+    # Made-up codes: padded, unpadded and long ones.
+    codes = sorted({f"{rng.randint(0, 2000):0{rng.choice([1, 3, 4])}d}" for _ in range(800)})
+    df = spark.createDataFrame([(c,) for c in codes], "code string").repartition(6)
+    got = [(r.position, r.code) for r in global_positions(df, "code", partitions=5).orderBy("position").collect()]
+    assert got == list(enumerate(sorted(codes), start=1))

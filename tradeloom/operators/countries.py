@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions import strip_space, zero_pad
 from tradeloom.operators.joins import bounded_broadcast
+from tradeloom.operators.ranking import global_positions
 
 Codes = DataFrame | Iterable[str] | None
 
@@ -142,14 +143,9 @@ def reporter_code_set(resolved: DataFrame) -> DataFrame:
 
 
 def sorted_keys(codes: DataFrame, column: str = "CountryCode", name: str = "reporterCode") -> DataFrame:
-    """Distinct codes with their 1-based position in ascending code-point order.
-
-    The code table is a dimension (one row per country), so the single ordered
-    window here runs over a bounded handful of rows.
-    """
+    """Distinct codes with their 1-based position in ascending code-point order."""
     d = codes.select(F.col(column).alias(name)).where(F.col(name).isNotNull()).distinct()
-    w = Window.orderBy(F.col(name))
-    return d.select(F.row_number().over(w).cast("int").alias("position"), name)
+    return global_positions(d, name, "position")
 
 
 def unknown_reporter_codes(trade: DataFrame, codes: DataFrame) -> DataFrame:
