@@ -2,11 +2,17 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 buffer, so a hot group (one year, one reporter) would have to fit in one
-task. :func:`ranked_quantiles` instead finds the exact order statistics with
-a global range-partitioned sort: a hot group is spread over many partitions
-by value, each partition counts its rows per group, and a small table of
-per-partition offsets turns local positions into global ranks. Only the rows
-at the wanted ranks (two per quantile per group) leave the scan.
+task. Two exact alternatives avoid that:
+
+* :func:`counted_quantiles` counts each distinct value per group first (a
+  distributed aggregation) and feeds the counts to ``percentile`` as
+  frequencies, so a buffer holds distinct values only. It is used when the
+  input is small enough that no group can outgrow memory.
+* :func:`ranked_quantiles` range-partitions the distinct values with their
+  counts, so a hot group is spread over many partitions by value; running
+  counts within each partition and a small table of per-partition offsets
+  give every value its span of global ranks, and only the values at the
+  wanted ranks (two per quantile per group) are kept.
 """
 
 from __future__ import annotations
@@ -28,9 +34,6 @@ IN_MEMORY_MAX_ROWS = 5_000_000
 # percentile_approx accuracy: rank error at most n / accuracy.
 APPROX_ACCURACY = 10_000
 
-_PID_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
-
-
 def at_most_rows(df: DataFrame, limit: int) -> bool:
     """True when ``df`` has at most ``limit`` rows; stops reading past the limit."""
     return df.limit(limit + 1).count() <= limit
@@ -94,29 +97,38 @@ def ranked_quantiles(
     position ``h = (n - 1) p`` of the ascending values, interpolated linearly
     between ranks ``floor(h)`` and ``ceil(h)``. Groups without values are
     absent from the result.
+
+    Values are first counted per ``(group, value)`` (panel columns repeat the
+    same indicator value for every record of a country-year), then the
+    distinct values are range-partitioned and sorted, so a hot group is
+    spread over many partitions by value. Running counts within each
+    partition and a small table of per-partition offsets give every distinct
+    value the span of global ranks it covers; only the values covering a
+    wanted rank (two per quantile per group) are kept.
     """
     keys = list(keys)
     spark = long.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vals = long.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-
-    # Persisted so that the partition each row sits in, and its local id, are
-    # fixed once for both the offset table and the ranking below.
+    counts = (
+        long.select(*keys, F.col(value).cast("double").alias("_v"))
+        .where(F.col("_v").isNotNull())
+        .groupBy(*keys, "_v")
+        .agg(F.count(F.lit(1)).alias("_w"))
+    )
+    # Persisted so that the partition each value sits in is fixed once for
+    # both the offset table and the ranking below.
     ordered = (
-        vals.repartitionByRange(n_parts, *keys, "_v")
-        .sortWithinPartitions(*keys, "_v")
-        .withColumn("_rid", F.monotonically_increasing_id())
-        .withColumn("_pid", F.shiftright("_rid", _PID_SHIFT))
+        counts.repartitionByRange(n_parts, *keys, "_v")
+        .withColumn("_pid", F.spark_partition_id().cast("long"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    # Rows per (partition, group) and each group's first local id: one row
-    # per partition a group spans, so about partitions + groups rows in all.
-    spans = ordered.groupBy("_pid", *keys).agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_rid").alias("_first")
-    )
-    w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn("_start", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-    spans = counted_broadcast(spans)
+    # Running count within one partition's share of a group: bounded by the
+    # partition size however large the group is.
+    local = Window.partitionBy("_pid", *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked_local = ordered.withColumn("_upto", F.sum("_w").over(local))
+    spans = ordered.groupBy("_pid", *keys).agg(F.sum("_w").alias("_cnt"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    spans = counted_broadcast(spans.withColumn("_start", F.coalesce(F.sum("_cnt").over(before), F.lit(0))))
     sizes = spans.groupBy(*keys).agg(F.sum("_cnt").alias("_n"))
 
     wanted = []
@@ -125,13 +137,21 @@ def ranked_quantiles(
         wanted += [F.floor(h).cast("long"), F.ceil(h).cast("long")]
     targets = counted_broadcast(sizes.select(*keys, F.explode(F.array(*wanted)).alias("_rank")).distinct())
 
-    ranked = ordered.join(spans.select("_pid", *keys, "_start", "_first"), ["_pid", *keys]).withColumn(
-        "_rank", F.col("_start") + F.col("_rid") - F.col("_first")
-    )
-    picked = ranked.join(targets, [*keys, "_rank"], "left_semi")
-    by_rank = picked.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("_at")
+    # Global ranks covered by a distinct value: [_lo, _hi].
+    spanned = ranked_local.join(spans.select("_pid", *keys, "_start"), ["_pid", *keys]).select(
+        *keys,
+        "_v",
+        (F.col("_start") + F.col("_upto") - F.col("_w")).alias("_lo"),
+        (F.col("_start") + F.col("_upto") - 1).alias("_hi"),
     )
+    t = targets.select(*[F.col(k).alias(f"_t_{k}") for k in keys], "_rank")
+    cond = None
+    for k in keys:
+        term = spanned[k] == t[f"_t_{k}"]
+        cond = term if cond is None else cond & term
+    cond = cond & (t["_rank"] >= spanned["_lo"]) & (t["_rank"] <= spanned["_hi"])
+    picked = spanned.join(t, cond).select(*keys, "_rank", "_v")
+    by_rank = picked.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("_at"))
     out = by_rank.join(sizes, keys)
     cols = []
     for p, name in zip(probs, names):
