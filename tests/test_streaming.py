@@ -57,3 +57,23 @@ def test_stream_slice_counts(spark, landing, scratch):
         F.count_if(F.col("reason").isNotNull()).cast("long").alias("empty_responses"),
     )
     assert same_rows(expected.collect(), got.select(*expected.columns).collect())
+
+
+def test_stream_picks_up_new_files_after_a_stop(spark, landing, scratch):
+    src, folder = landing
+    files = sorted(os.listdir(folder))
+    staged = os.path.join(scratch, "staged")
+    os.makedirs(staged)
+    for f in files[:2]:
+        os.link(os.path.join(folder, f), os.path.join(staged, f))
+    out, ckpt = os.path.join(scratch, "out2"), os.path.join(scratch, "ckpt2")
+    S.start_flatten_payloads(spark, staged, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    first = S.read_stream_output(spark, os.path.join(out, "records")).count()
+    # More responses land while the job is stopped; the restart reads only those.
+    for f in files[2:]:
+        os.link(os.path.join(folder, f), os.path.join(staged, f))
+    S.start_flatten_payloads(spark, staged, out, ckpt, max_files_per_trigger=3).awaitTermination()
+    got = S.read_stream_output(spark, os.path.join(out, "records"))
+    expected = flatten_payloads(src)
+    assert 0 < first < expected.count()
+    assert same_rows(expected.collect(), got.select(*expected.columns).collect())
