@@ -4,7 +4,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tradeloom.operators.quantiles import ranked_quantiles
 from tradeloom.operators.report import describe_by, unique_combos_by_year, unique_combos_by_year_approx
