@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.operators import trade
+from tradeloom.operators import countries, trade
 from tradeloom.operators.panel import build_panel
 from tradeloom.plans import prepare
 from tradeloom.plans.inputs import load_tables
@@ -39,6 +39,7 @@ def run_trade_panel(
     year, before the partner filter), ``UNComtrade_<level>_Merged``,
     ``Slice_Coverage`` (records per requested slice, empty ones named),
     ``Payload_Quarantine`` (responses without records and why),
+    ``Unresolved_Reporters`` (requested reporters the code table lacks),
     ``Merged_Trade_WB_CEPII`` and one table per report sheet. With
     ``options.merge`` off the panel and report are skipped. Every write
     replaces its earlier version, so a rerun after a stop gives the same
@@ -61,6 +62,7 @@ def run_trade_panel(
         sinks.write_table(trade.slice_coverage(selection.grid, selection.selected), f"{out_dir.rstrip('/')}/Slice_Coverage", fmt)
         if tables.trade_responses is not None:
             sinks.write_table(trade.payload_quarantine(tables.trade_responses), f"{out_dir.rstrip('/')}/Payload_Quarantine", fmt)
+        sinks.write_table(countries.unresolved_reporters(selection.reporters), f"{out_dir.rstrip('/')}/Unresolved_Reporters", fmt)
     if options.merge:
         panel = build_panel(selection.filtered, indicators, gravity)
         if out_dir is not None:
