@@ -454,7 +454,8 @@ def run_trade_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole run written to a new folder; each output with its row count read back."""
     out = run_dir(spark, "run_trade_panel")
     run_all(spark, tables_dir, out, STANDARD)
-    names = ["WorldBank_Data", "UNComtrade_AG2", "UNComtrade_AG2_Merged", "Slice_Coverage", "Payload_Quarantine", "Merged_Trade_WB_CEPII"]
+    names = ["WorldBank_Data", "UNComtrade_AG2", "UNComtrade_AG2_Merged", "Slice_Coverage", "Payload_Quarantine",
+             "Unresolved_Reporters", "Merged_Trade_WB_CEPII"]
     written = {n: spark.read.parquet(f"{out}/{n}") for n in names}
     report_dir = f"{out}/Summary_Report"
     for sheet in ("Yearly_Reporters", "CountryYearMatrix", "MissingData", "ProductSummary", "WB_Variable_Map",
