@@ -11,7 +11,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tradeloom.functions import read_whole_int
+from pyspark.sql import functions as F
+
+from tradeloom.functions import quoted, read_whole_int
 
 # CSV options that keep values as they are: no trimming, quotes doubled, empty
 # strings kept distinct from NULL.
@@ -62,6 +64,13 @@ def write_trade_by_year(trade: DataFrame, out_dir: str, level: str = "AG2", fmt:
     spark.conf.set(key, "dynamic")
     try:
         w = trade.withColumn("file_year", read_whole_int("period")).where("file_year IS NOT NULL")
+        # Range-partition on (year, row hash): each task then holds one or
+        # two years, so a year gets a few large files instead of one small
+        # file from every input split, and a year holding most rows is still
+        # spread over many tasks by the hash.
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        row_hash = F.xxhash64(*[F.col(quoted(c)) for c in trade.columns])
+        w = w.repartitionByRange(parts, "file_year", row_hash)
         writer = w.write.mode("overwrite").partitionBy("file_year")
         if fmt == "csv":
             writer.options(**CSV_OPTIONS).csv(path)
