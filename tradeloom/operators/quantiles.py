@@ -90,6 +90,7 @@ def ranked_quantiles(
     probs: Sequence[float] = QUARTILES,
     names: Sequence[str] = ("p25", "p50", "p75"),
     partitions: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact interpolated quantiles per group, without holding a group in one task.
 
@@ -104,17 +105,18 @@ def ranked_quantiles(
     spread over many partitions by value. Running counts within each
     partition and a small table of per-partition offsets give every distinct
     value the span of global ranks it covers; only the values covering a
-    wanted rank (two per quantile per group) are kept.
+    wanted rank (two per quantile per group) are kept. With ``weight`` the
+    input already holds one row per distinct value with its count.
     """
     keys = list(keys)
     spark = long.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = (
-        long.select(*keys, F.col(value).cast("double").alias("_v"))
-        .where(F.col("_v").isNotNull())
-        .groupBy(*keys, "_v")
-        .agg(F.count(F.lit(1)).alias("_w"))
-    )
+    vals = long.select(*keys, F.col(value).cast("double").alias("_v"), *([F.col(weight).alias("_w")] if weight else []))
+    vals = vals.where(F.col("_v").isNotNull())
+    if weight:
+        counts = vals.groupBy(*keys, "_v").agg(F.sum("_w").alias("_w"))
+    else:
+        counts = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_w"))
     # Persisted so that the partition each value sits in is fixed once for
     # both the offset table and the ranking below.
     ordered = (

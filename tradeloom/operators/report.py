@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeloom.functions import nan_to_null, quoted
+from tradeloom.operators.joins import counted_broadcast
 from tradeloom.operators.quantiles import (
     APPROX_ACCURACY,
     IN_MEMORY_MAX_ROWS,
     QUARTILES,
     approx_percentile_columns,
     at_most_rows,
-    counted_quantiles,
+    percentile_columns,
     ranked_quantiles,
 )
 
@@ -173,25 +174,20 @@ def describe_by(
     """
     cols = list(columns) if columns is not None else numeric_columns(panel)
     long = long_values(panel, key, cols)
-    v = F.col("value")
-    moments = [
-        F.count(v).alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
-    ]
     names = ("p25", "p50", "p75")
     if approx:
-        stats = long.groupBy(key, "variable").agg(*moments, *approx_percentile_columns(v, QUARTILES, names, accuracy))
-    elif (rows <= in_memory_max_rows) if rows is not None else at_most_rows(panel, in_memory_max_rows):
-        base = long.groupBy(key, "variable").agg(*moments)
-        qs = counted_quantiles(long, [key, "variable"], "value", QUARTILES, names)
-        stats = base.join(qs, [key, "variable"], "left")
+        v = F.col("value")
+        stats = long.groupBy(key, "variable").agg(
+            F.count(v).alias("count"),
+            F.avg(v).alias("mean"),
+            F.stddev_samp(v).alias("std"),
+            F.min(v).alias("min"),
+            F.max(v).alias("max"),
+            *approx_percentile_columns(v, QUARTILES, names, accuracy),
+        )
     else:
-        base = long.groupBy(key, "variable").agg(*moments)
-        qs = ranked_quantiles(long, [key, "variable"], "value", QUARTILES, names)
-        stats = base.join(qs, [key, "variable"], "left")
+        small = (rows <= in_memory_max_rows) if rows is not None else at_most_rows(panel, in_memory_max_rows)
+        stats = _exact_stats(long, key, names, small)
     # A group of identical values has deviation exactly 0; the streaming
     # update of the second moment can leave rounding noise there.
     std = F.when((F.col("count") >= 2) & (F.col("min") == F.col("max")), F.lit(0.0)).otherwise(F.col("std"))
@@ -205,6 +201,51 @@ def describe_by(
     )
 
 
+def _exact_stats(long: DataFrame, key: str, names: Sequence[str], small: bool) -> DataFrame:
+    """Exact statistics, all from one table of counts per distinct value.
+
+    The exploded panel is aggregated once, to ``(key, variable, value, n)``
+    (NULL values kept as their own row so empty groups survive). Count, mean,
+    extremes and the deviation (two-pass, around the group mean) come from
+    that table, which is far smaller than the panel because indicator and
+    year values repeat; the quartiles use the same counts.
+    """
+    keys = [key, "variable"]
+    counts = (
+        long.groupBy(key, "variable", "value")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    v, n = F.col("value"), F.col("_n")
+    first = counts.groupBy(*keys).agg(
+        F.sum(F.when(v.isNotNull(), n)).alias("count"),
+        F.sum(v * n).alias("_sum"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+    )
+    first = first.withColumn("count", F.coalesce(F.col("count"), F.lit(0))).withColumn(
+        "mean", F.when(F.col("count") > 0, F.col("_sum") / F.col("count"))
+    )
+    means = counted_broadcast(first.select(*keys, F.col("mean").alias("_mean")))
+    second = (
+        counts.where(v.isNotNull())
+        .join(means, keys)
+        .groupBy(*keys)
+        .agg(F.sum(n * (v - F.col("_mean")) * (v - F.col("_mean"))).alias("_m2"))
+    )
+    valued = counts.where(v.isNotNull()).select(*keys, "value", "_n")
+    if small:
+        qs = valued.groupBy(*keys).agg(*percentile_columns(v, QUARTILES, names, n))
+    else:
+        qs = ranked_quantiles(valued, keys, "value", QUARTILES, names, weight="_n")
+    std = F.when(F.col("count") >= 2, F.sqrt(F.greatest(F.col("_m2"), F.lit(0.0)) / (F.col("count") - 1)))
+    return (
+        first.join(second, keys, "left")
+        .join(qs, keys, "left")
+        .select(*keys, "count", "mean", std.alias("std"), "min", "p25", "p50", "p75", "max")
+    )
+
+
 def stats_wide(stats: DataFrame, key: str, variables: Sequence[str]) -> DataFrame:
     """One row per key and one column per (variable, statistic): ``<variable>_<statistic>``."""
     aggs = [F.first(F.col(s), ignorenulls=True).alias(s) for s in STAT_COLUMNS]
