@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeloom.functions import nan_to_null, quoted
-from tradeloom.operators.joins import counted_broadcast
 from tradeloom.operators.quantiles import (
     APPROX_ACCURACY,
     IN_MEMORY_MAX_ROWS,
@@ -202,48 +201,28 @@ def describe_by(
 
 
 def _exact_stats(long: DataFrame, key: str, names: Sequence[str], small: bool) -> DataFrame:
-    """Exact statistics, all from one table of counts per distinct value.
+    """Exact statistics of the exploded panel.
 
-    The exploded panel is aggregated once, to ``(key, variable, value, n)``
-    (NULL values kept as their own row so empty groups survive). Count, mean,
-    extremes and the deviation (two-pass, around the group mean) come from
-    that table, which is far smaller than the panel because indicator and
-    year values repeat; the quartiles use the same counts.
+    Count, mean, deviation and extremes are one partial aggregation per
+    ``(key, variable)``. Quartiles come from counts per distinct value (a key
+    that includes the value, so a hot group is spread out): in memory when the
+    input is small enough, else by the range-partitioned rank.
     """
     keys = [key, "variable"]
-    counts = (
-        long.groupBy(key, "variable", "value")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    v, n = F.col("value"), F.col("_n")
-    first = counts.groupBy(*keys).agg(
-        F.sum(F.when(v.isNotNull(), n)).alias("count"),
-        F.sum(v * n).alias("_sum"),
+    v = F.col("value")
+    base = long.groupBy(*keys).agg(
+        F.count(v).alias("count"),
+        F.avg(v).alias("mean"),
+        F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
     )
-    first = first.withColumn("count", F.coalesce(F.col("count"), F.lit(0))).withColumn(
-        "mean", F.when(F.col("count") > 0, F.col("_sum") / F.col("count"))
-    )
-    means = counted_broadcast(first.select(*keys, F.col("mean").alias("_mean")))
-    second = (
-        counts.where(v.isNotNull())
-        .join(means, keys)
-        .groupBy(*keys)
-        .agg(F.sum(n * (v - F.col("_mean")) * (v - F.col("_mean"))).alias("_m2"))
-    )
-    valued = counts.where(v.isNotNull()).select(*keys, "value", "_n")
+    counts = long.where(v.isNotNull()).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n"))
     if small:
-        qs = valued.groupBy(*keys).agg(*percentile_columns(v, QUARTILES, names, n))
+        qs = counts.groupBy(*keys).agg(*percentile_columns(v, QUARTILES, names, F.col("_n")))
     else:
-        qs = ranked_quantiles(valued, keys, "value", QUARTILES, names, weight="_n")
-    std = F.when(F.col("count") >= 2, F.sqrt(F.greatest(F.col("_m2"), F.lit(0.0)) / (F.col("count") - 1)))
-    return (
-        first.join(second, keys, "left")
-        .join(qs, keys, "left")
-        .select(*keys, "count", "mean", std.alias("std"), "min", "p25", "p50", "p75", "max")
-    )
+        qs = ranked_quantiles(counts, keys, "value", QUARTILES, names, weight="_n")
+    return base.join(qs, keys, "left").select(*keys, "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def stats_wide(stats: DataFrame, key: str, variables: Sequence[str]) -> DataFrame:
