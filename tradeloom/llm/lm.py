@@ -161,8 +161,11 @@ def answer(parcels: pd.DataFrame) -> pd.DataFrame:
         for w, n in zip(words, unpack(counts).tolist(), strict=True):
             if n:
                 totals[w] = totals.get(w, 0) + n
-    pairs = [(unpack(c), unpack(w), unpack(n)) for c, w, n in zip(parcels["contexts"], parcels["followers"], parcels["pair_counts"], strict=True)]
-    context, word, count = (np.concatenate([p[i][p[2] > 0] for p in pairs]) for i in range(3))
+    contexts = [unpack(x) for x in parcels["contexts"]]
+    cuts = np.cumsum([len(x) for x in contexts])[:-1]
+    contexts, followers, counts = np.concatenate(contexts), np.concatenate([unpack(x) for x in parcels["followers"]]), np.concatenate([unpack(x) for x in parcels["pair_counts"]])
+    learned = counts > 0
+    context, word, count = contexts[learned], followers[learned], counts[learned]
     order = np.lexsort((word, context))
     context, word, count = context[order], word[order], count[order]
     first = np.flatnonzero(np.r_[True, (context[1:] != context[:-1]) | (word[1:] != word[:-1])]) if len(order) else order
@@ -171,7 +174,7 @@ def answer(parcels: pd.DataFrame) -> pd.DataFrame:
         "shard": parcels["shard"],
         "block": parcels["block"],
         "counts": [pack(np.fromiter((totals.get(w, 0) for w in words), np.int64, len(words))) for words in asked],
-        "shares": [pack(trie.look_up(c, w).astype(np.int64)) for c, w, _ in pairs],
+        "shares": [pack(x.astype(np.int64)) for x in np.split(trie.look_up(contexts, followers), cuts)],
         "pairs": trie.total,
         "trained": sum(totals.values()),
         "distinct": len(totals),
