@@ -32,15 +32,15 @@ def slot_bytes(records: DataFrame, slots: int = SLOTS) -> DataFrame:
 def assign_slots(slots: DataFrame, shards: int, current: DataFrame | None = None) -> DataFrame:
     """vslot and shard: the largest slots first, each to the shard with the fewest bytes.
 
-    With ``current`` (vslot, shard), slots stay where they are as long as their shard
-    holds no more than an even share; only the rest is dealt anew. The fold runs over
+    With ``current`` (vslot, shard), slots stay where they are, small ones first, as long
+    as their shard holds no more than an even share; only the rest is dealt anew. The fold runs over
     the fixed number of slots, whatever the data's size.
     """
     if current is None:
         current = slots.select("vslot", F.lit(None).cast("int").alias("shard"))
     known = slots.join(current.withColumnRenamed("shard", "old"), "vslot", "left")
     even = F.sum("bytes").over(Window.partitionBy()) / shards
-    upto = F.sum("bytes").over(Window.partitionBy("old").orderBy(F.desc("bytes"), "vslot"))
+    upto = F.sum("bytes").over(Window.partitionBy("old").orderBy("bytes", "vslot"))
     known = known.withColumn("stays", F.coalesce((F.col("old") < shards) & (upto <= even), F.lit(False)))
     order = F.array_sort(F.collect_list(F.struct((~F.col("stays")).alias("moves"), (-F.col("bytes")).alias("key"), "vslot", "old")))
     loads = F.array_repeat(F.lit(0).cast("long"), shards)
