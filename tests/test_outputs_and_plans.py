@@ -15,10 +15,11 @@ from tradeloom.sources import sinks
 def test_trade_by_year_rewrites_only_its_years(spark, scratch):
     # Made-up selected records; leading zeros and spaces must survive.
     a = spark.createDataFrame([("2015", "004", " x "), ("2016", "040", "y")], "period string, reporterCode string, note string")
-    path = sinks.write_trade_by_year(a, scratch, "AG2")
+    paths = sinks.write_trade_by_year(a, scratch, "AG2")
+    assert sorted(os.listdir(scratch)) == ["UNComtrade_AG2_2015", "UNComtrade_AG2_2016"]
     b = spark.createDataFrame([("2016.0", "041", "z")], "period string, reporterCode string, note string")
     sinks.write_trade_by_year(b, scratch, "AG2")
-    got = sorted(tuple(r) for r in spark.read.parquet(path).collect())
+    got = sorted(tuple(r) for r in sinks.read_trade_by_year(spark, paths).collect())
     assert got == [("2015", "004", " x ", 2015), ("2016.0", "041", "z", 2016)]
 
 
@@ -59,6 +60,6 @@ def test_full_run_writes_every_output(spark, data_dir, scratch):
     out = os.path.join(scratch, "run")
     res = run_trade_panel(spark, os.path.join(data_dir, "sf0.001"), out, PanelOptions(years=ALL_YEARS))
     names = set(os.listdir(out))
-    assert {"WorldBank_Data", "UNComtrade_AG2", "UNComtrade_AG2_Merged", "Merged_Trade_WB_CEPII", "Summary_Report"} <= names
+    assert {"WorldBank_Data", "UNComtrade_AG2_2015", "UNComtrade_AG2_Merged", "Merged_Trade_WB_CEPII", "Summary_Report"} <= names
     assert len(os.listdir(os.path.join(out, "Summary_Report"))) == 9
     assert spark.read.parquet(os.path.join(out, "Merged_Trade_WB_CEPII")).count() == res.trade.filtered.count()

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tradeloom.operators.quantiles import ranked_quantiles
 from tradeloom.operators.report import describe_by, unique_combos_by_year, unique_combos_by_year_approx
@@ -44,7 +45,7 @@ def test_describe_paths_agree(spark):
     rows = [(rng.choice(["A", "B", None]), rng.choice([float("nan"), None, rng.uniform(0, 100)]), rng.randint(0, 9)) for _ in range(400)]
     df = spark.createDataFrame(rows, "reporterISO string, x double, n int")
     a = {(r.reporterISO, r.variable): r for r in describe_by(df, "reporterISO").collect()}
-    b = {(r.reporterISO, r.variable): r for r in describe_by(df, "reporterISO", in_memory_max_rows=0).collect()}
+    b = {(r.reporterISO, r.variable): r for r in describe_by(df.withColumn("row", F.monotonically_increasing_id().cast("string")), "reporterISO", determined={("row",): ["x"]}).collect()}
     c = {(r.reporterISO, r.variable): r for r in describe_by(df, "reporterISO", approx=True).collect()}
     assert set(a) == set(b) == set(c) == {("A", "x"), ("A", "n"), ("B", "x"), ("B", "n")}
     for k in a:

@@ -7,7 +7,7 @@ from tradeloom.plans import prepare
 from tradeloom.plans.inputs import load_tables
 from tradeloom.plans.options import ALL_YEARS, PanelOptions
 from tradeloom.plans.run import run_trade_panel
-from tradeloom.sources.builtin_codes import builtin_code_pairs
+from tradeloom.sources.builtin_codes import BUILTIN_CODES
 from tradeloom.sources.tables import read_country_codes, read_gravity
 
 
@@ -40,7 +40,7 @@ def test_country_codes_csv_keeps_leading_zeros(spark, scratch):
 
 def test_builtin_codes_stand_in_for_a_missing_override_table(spark, scratch):
     t = load_tables(spark, scratch)
-    assert t.code_overrides.count() == len(builtin_code_pairs()) == 173
+    assert t.code_overrides.count() == len(BUILTIN_CODES) == 173
     codes = {r.ISO3: r.CountryCode for r in prepare.prepare_country_codes(t).collect()}
     assert codes["USA"] == "842" and codes["AFG"] == "004" and t.gravity_pairs is None
 
@@ -50,7 +50,7 @@ def test_rerun_gives_the_same_outputs(spark, data_dir, scratch):
     out = os.path.join(scratch, "run")
     opts = PanelOptions(years=ALL_YEARS)
     run_trade_panel(spark, d, out, opts)
-    first = {n: sorted(map(tuple, spark.read.parquet(os.path.join(out, n)).collect()), key=repr) for n in ("UNComtrade_AG2", "UNComtrade_AG2_Merged")}
+    first = {n: sorted(map(tuple, spark.read.parquet(os.path.join(out, n)).collect()), key=repr) for n in ("UNComtrade_AG2_[0-9]*", "UNComtrade_AG2_Merged")}
     run_trade_panel(spark, d, out, opts)
     again = {n: sorted(map(tuple, spark.read.parquet(os.path.join(out, n)).collect()), key=repr) for n in first}
     assert first == again

@@ -11,11 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions import quoted
+from tradeloom.session import settle
 
 TERMS = ("intercept", "ln_gdp_reporter", "ln_gdp_partner", "ln_distw_harmonic", "contig", "comlang_off")
 
@@ -59,23 +59,31 @@ def _regressors(k: int) -> list[Column]:
     return [F.lit(1.0)] + [F.col(f"x{i}") for i in range(1, k)]
 
 
-def normal_equations(design: DataFrame, z: Column, w: Column | None = None, k: int = 6):
-    """``(X'WX, X'Wz, n)`` of the design in one aggregation pass."""
+def grouped_design(design: DataFrame) -> DataFrame:
+    """One row per distinct set of regressors: its records ``n`` and the sum of ``y``.
+
+    Records of one reporter, partner and year share their regressors, so the
+    passes of a fit read one row for each instead of every record.
+    """
+    return design.groupBy("x1", "x2", "x3", "x4", "x5").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("y"))
+
+
+def normal_equations(grouped: DataFrame, z: Column, w: Column, k: int = 6):
+    """``(X'WX, X'Wz, n)`` in one aggregation pass; ``w`` and ``z`` are per group."""
     xs = _regressors(k)
-    w = w if w is not None else F.lit(1.0)
-    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs = [F.sum("n").alias("n")]
     for i in range(k):
         for j in range(i, k):
             aggs.append(F.sum(w * xs[i] * xs[j]).alias(f"a{i}_{j}"))
         aggs.append(F.sum(w * xs[i] * z).alias(f"b{i}"))
-    row = design.agg(*aggs).collect()[0]
+    row = grouped.agg(*aggs).collect()[0]
     a = np.zeros((k, k))
     b = np.zeros(k)
     for i in range(k):
         for j in range(i, k):
             a[i, j] = a[j, i] = row[f"a{i}_{j}"] or 0.0
         b[i] = row[f"b{i}"] or 0.0
-    return a, b, int(row["n"])
+    return a, b, int(row["n"] or 0)
 
 
 def _solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -93,8 +101,8 @@ def linear_index(coef: Sequence[float], k: int = 6) -> Column:
 
 def fit_ols(design: DataFrame) -> tuple[np.ndarray, int]:
     """Least squares of ``ln y`` on the regressors, over rows with positive ``y``."""
-    pos = design.where(F.col("y") > 0)
-    a, b, n = normal_equations(pos, F.ln("y"))
+    grouped = grouped_design(design.where(F.col("y") > 0).withColumn("y", F.ln("y")))
+    a, b, n = normal_equations(grouped, F.col("y") / F.col("n"), F.col("n"))
     if n == 0:
         return np.full(len(TERMS), np.nan), 0
     return _solve(a, b), n
@@ -104,33 +112,28 @@ def fit_ppml(design: DataFrame, tol: float = 1e-10, max_iter: int = 100) -> tupl
     """Poisson pseudo-maximum likelihood by iteratively reweighted least squares.
 
     Solves ``sum (y - exp(x b)) x = 0`` over rows with non-negative ``y``,
-    zeros included. Each iteration is one aggregation over the persisted
-    design; it stops when no coefficient moves by more than ``tol`` relative
-    to its size.
+    zeros included. Each iteration is one aggregation over the grouped design,
+    written once; it stops when no coefficient moves by more than ``tol``
+    relative to its size, and raises an error if that takes more than
+    ``max_iter`` iterations.
     """
-    d = design.where(F.col("y") >= 0).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stats = d.agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("ybar")).collect()[0]
-        n = int(stats["n"])
-        if n == 0:
-            return np.full(len(TERMS), np.nan), 0
-        y = F.col("y")
-        mu = (y + F.lit(float(stats["ybar"]))) / 2.0
-        eta = F.ln(mu)
-        coef = None
-        for _ in range(max_iter):
-            z = eta + (y - mu) / mu
-            a, b, _ = normal_equations(d, z, mu)
-            new = _solve(a, b)
-            if coef is not None and np.all(np.abs(new - coef) <= tol * np.maximum(1.0, np.abs(new))):
-                coef = new
-                break
-            coef = new
-            eta = linear_index(coef)
-            mu = F.exp(eta)
-        return coef, n
-    finally:
-        d.unpersist()
+    d = settle(grouped_design(design.where(F.col("y") >= 0)))
+    total = d.agg(F.sum("n").alias("n"), F.sum("y").alias("y")).collect()[0]
+    if not total["n"]:
+        return np.full(len(TERMS), np.nan), 0
+    y, n = F.col("y") / F.col("n"), F.col("n")
+    mu = (y + F.lit(float(total["y"]) / total["n"])) / 2.0
+    eta = F.ln(mu)
+    coef = None
+    for _ in range(max_iter):
+        a, b, _ = normal_equations(d, eta + (y - mu) / mu, mu * n)
+        new = _solve(a, b)
+        if coef is not None and np.all(np.abs(new - coef) <= tol * np.maximum(1.0, np.abs(new))):
+            return new, int(total["n"])
+        coef = new
+        eta = linear_index(coef)
+        mu = F.exp(eta)
+    raise RuntimeError(f"the fit has not converged after {max_iter} iterations")
 
 
 def coefficient_table(spark, coef: np.ndarray, n: int) -> DataFrame:

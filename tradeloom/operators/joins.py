@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions import quoted
+from tradeloom.session import settle
 
 # Largest dimension, in estimated bytes, that is shipped whole to every task.
 # The dimensions of a trade panel are keyed by country, country-year or
 # country pair, so they stay far below this however large the facts grow.
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
+# Rows in memory may take this many times the bytes of their compressed files.
+EXPANSION = 10
+
 # Largest derived table, in rows, that is broadcast after counting it.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -22,9 +25,8 @@ BROADCAST_MAX_ROWS = 2_000_000
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of ``df`` in bytes, or ``None`` if unavailable.
 
-    Without column statistics the estimate comes from the sizes of the files
-    scanned and never shrinks through a filter or an aggregate, so for a
-    dimension built from landed tables it is an upper bound of the rows kept.
+    Without column statistics the estimate starts from the sizes of the files
+    scanned, which are compressed; :data:`EXPANSION` allows for that.
     """
     try:
         return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -43,17 +45,17 @@ def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> Da
     size = estimated_bytes(df)
     if size is None:
         return counted_broadcast(df)
-    return F.broadcast(df) if size <= max_bytes else df
+    return F.broadcast(df) if size * EXPANSION <= max_bytes else df
 
 
 def counted_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Persist a small derived table and broadcast it if it has at most ``max_rows`` rows.
+    """Write a small derived table once and broadcast it if it has at most ``max_rows`` rows.
 
     For tables whose estimate says nothing (a few rows summarising a large
-    input). The count fills the cache, so the join that follows reads it
-    without recomputing; it stops reading once it passes ``max_rows``.
+    input). The join that follows reads the written rows without recomputing;
+    the count stops reading once it passes ``max_rows``.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = settle(df)
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 

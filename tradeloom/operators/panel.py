@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,3 +115,10 @@ def gravity_gaps(panel: DataFrame, gravity: DataFrame) -> DataFrame:
     )
     keys = bounded_broadcast(gravity.select("cepii_key").distinct())
     return pairs.join(keys, "cepii_key", "left_anti").select("key_a", "key_b", "rows")
+
+
+def determined_columns(panel: DataFrame, pair_attributes: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
+    """Panel columns that do not vary by record, by the columns that fix them."""
+    out = {(ROLES[role], "year"): [c for c in panel.columns if c.endswith(f"_{role}")] for role in ROLES}
+    out[tuple(ROLES.values())] = [c for c in pair_attributes if c in panel.columns]
+    return out

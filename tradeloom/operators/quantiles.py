@@ -2,78 +2,28 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 buffer, so a hot group (one year, one reporter) would have to fit in one
-task. Two exact alternatives avoid that:
-
-* :func:`counted_quantiles` counts each distinct value per group first (a
-  distributed aggregation) and feeds the counts to ``percentile`` as
-  frequencies, so a buffer holds distinct values only. It is used when the
-  input is small enough that no group can outgrow memory.
-* :func:`ranked_quantiles` range-partitions the distinct values with their
-  counts, so a hot group is spread over many partitions by value; running
-  counts within each partition and a small table of per-partition offsets
-  give every value its span of global ranks, and only the values at the
-  wanted ranks (two per quantile per group) are kept.
+task. :func:`ranked_quantiles` range-partitions the distinct values with their
+counts instead, so a hot group is spread over many partitions by value; running
+counts within each partition and a small table of per-partition offsets give
+every value its span of global ranks, and only the values at the wanted ranks
+(two per quantile per group) are kept. Inputs of every size take this path.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.operators.joins import counted_broadcast
+from tradeloom.session import settle
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-# Inputs up to this many rows use Spark's in-memory exact percentile, since no
-# group can then hold more values than this.
-IN_MEMORY_MAX_ROWS = 5_000_000
-
 # percentile_approx accuracy: rank error at most n / accuracy.
 APPROX_ACCURACY = 10_000
 
-def at_most_rows(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; stops reading past the limit."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def percentile_columns(
-    values: Column, probs: Sequence[float], names: Sequence[str], frequency: Column | None = None
-) -> list[Column]:
-    """Exact interpolated percentiles via Spark's in-memory ``percentile``.
-
-    With ``frequency`` each row stands for that many copies of its value.
-    """
-    ps = F.array(*[F.lit(float(p)) for p in probs])
-    arr = F.percentile(values, ps) if frequency is None else F.percentile(values, ps, frequency)
-    return [arr.getItem(i).alias(n) for i, n in enumerate(names)]
-
-
-def counted_quantiles(
-    long: DataFrame,
-    keys: Sequence[str],
-    value: str = "value",
-    probs: Sequence[float] = QUARTILES,
-    names: Sequence[str] = ("p25", "p50", "p75"),
-) -> DataFrame:
-    """Exact quantiles per group from the count of each distinct value.
-
-    Values are first counted per ``(group, value)``, a fully distributed
-    aggregation whose key includes the value, so a hot group is spread out.
-    The in-memory percentile then holds one entry per distinct value of a
-    group, not one per row: panel columns repeat a few values (years,
-    indicator values of each country-year) many times.
-    """
-    keys = list(keys)
-    counts = (
-        long.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    return counts.groupBy(*keys).agg(*percentile_columns(F.col(value), probs, names, F.col("_n")))
-
 
 def approx_percentile_columns(
     values: Column, probs: Sequence[float], names: Sequence[str], accuracy: int = APPROX_ACCURACY
@@ -113,17 +63,10 @@ def ranked_quantiles(
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     vals = long.select(*keys, F.col(value).cast("double").alias("_v"), *([F.col(weight).alias("_w")] if weight else []))
     vals = vals.where(F.col("_v").isNotNull())
-    if weight:
-        counts = vals.groupBy(*keys, "_v").agg(F.sum("_w").alias("_w"))
-    else:
-        counts = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_w"))
-    # Persisted so that the partition each value sits in is fixed once for
-    # both the offset table and the ranking below.
-    ordered = (
-        counts.repartitionByRange(n_parts, *keys, "_v")
-        .withColumn("_pid", F.spark_partition_id().cast("long"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    counts = vals if weight else vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_w"))
+    # Written once, so that the partition each value sits in is fixed for both
+    # the offset table and the ranking below.
+    ordered = settle(counts.repartitionByRange(n_parts, *keys, "_v").withColumn("_pid", F.spark_partition_id().cast("long")))
     # Running count within one partition's share of a group: bounded by the
     # partition size however large the group is.
     local = Window.partitionBy("_pid", *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)

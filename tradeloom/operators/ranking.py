@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.session import settle
+
 _PID_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -19,12 +20,11 @@ def global_positions(df: DataFrame, order: str, name: str = "position", partitio
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
+    ordered = settle(
         df.repartitionByRange(n_parts, order)
         .sortWithinPartitions(order)
         .withColumn("_rid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright("_rid", _PID_SHIFT))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     spans = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_rid").alias("_first")).collect()
     start, offsets = 0, []

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,13 +11,11 @@ from pyspark.sql import types as T
 from tradeloom.functions import nan_to_null, quoted
 from tradeloom.operators.quantiles import (
     APPROX_ACCURACY,
-    IN_MEMORY_MAX_ROWS,
     QUARTILES,
     approx_percentile_columns,
-    at_most_rows,
-    percentile_columns,
     ranked_quantiles,
 )
+from tradeloom.session import settle
 
 STAT_COLUMNS = ("count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
@@ -63,14 +60,13 @@ def country_year_matrix(panel: DataFrame) -> DataFrame:
     combining; the year list (one entry per observed year) is read from that
     small table and the pivot runs over it.
     """
-    counts = (
+    # One pass over the panel fills the small table; the year list and the
+    # pivot both read it.
+    counts = settle(
         panel.where(F.col("reporterISO").isNotNull() & F.col("year").isNotNull())
         .groupBy("reporterISO", "year")
         .agg(F.count(F.lit(1)).alias("n"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    # One pass over the panel fills the small cached table; the year list and
-    # the pivot both read it.
     years = sorted(r["year"] for r in counts.select("year").distinct().collect())
     wide = counts.groupBy("reporterISO").pivot("year", years).agg(F.sum("n"))
     return wide.select(
@@ -149,34 +145,60 @@ def long_values(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     return df.where(F.col(key).isNotNull()).select(F.col(key).alias(key), F.inline(entries))
 
 
+def value_counts(
+    panel: DataFrame, key: str, columns: Sequence[str], determined: Mapping[tuple[str, ...], Sequence[str]]
+) -> DataFrame:
+    """``(key, variable, value, _n)``: how often each value occurs in a group, NULL included.
+
+    ``determined`` names columns that other columns fix, such as a country's
+    indicators by country and year. Those are counted once per combination
+    before they are melted, so only columns that vary by record are melted
+    row by row.
+    """
+
+    def melt(df: DataFrame, names: Sequence[str], count: Column) -> DataFrame:
+        entries = [F.struct(F.lit(c).alias("variable"), nan_to_null(_q(c).cast("double")).alias("value")) for c in names]
+        return df.select(F.col(key), count.alias("_n"), F.inline(F.array(*entries)))
+
+    rows = panel.where(F.col(key).isNotNull())
+    parts, rest = [], list(columns)
+    for by, names in determined.items():
+        names = [c for c in names if c in rest and c != key and c not in by]
+        if names:
+            rest = [c for c in rest if c not in names]
+            fixed = rows.groupBy(*dict.fromkeys([key, *by])).agg(F.count(F.lit(1)).alias("_rows"), *[F.first(_q(c)).alias(c) for c in names])
+            parts.append(melt(fixed, names, F.col("_rows")))
+    if rest:
+        parts.append(melt(rows, rest, F.lit(1).cast("long")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy(key, "variable", "value").agg(F.sum("_n").alias("_n"))
+
+
 def describe_by(
     panel: DataFrame,
     key: str,
     columns: Sequence[str] | None = None,
     approx: bool = False,
-    in_memory_max_rows: int = IN_MEMORY_MAX_ROWS,
     accuracy: int = APPROX_ACCURACY,
-    rows: int | None = None,
+    determined: Mapping[tuple[str, ...], Sequence[str]] | None = None,
 ) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of each numeric column per key.
 
     Long layout: one row per ``(key, variable)``. Values are the column's
     non-NULL values in the group (NaN counts as NULL); ``std`` is NULL below two
     values and a variable with no values keeps its row with count 0.
-    Quartiles are interpolated at position ``(n - 1) p``. Exact quartiles use
-    Spark's in-memory percentile over per-value counts only when the whole
-    input has at most ``in_memory_max_rows`` rows (so no group can hold more
-    distinct values), and the range-partitioned rank otherwise;
-    ``approx=True`` uses a quantile sketch with rank error at most
-    ``n / accuracy``. ``rows``, when known, is the number of panel rows and
-    saves counting them.
+    Quartiles are interpolated at position ``(n - 1) p``. Exact statistics all
+    come from one table of counts per value (see :func:`value_counts` for
+    ``determined``); ``approx=True`` uses a quantile sketch with rank error at
+    most ``n / accuracy``.
     """
     cols = list(columns) if columns is not None else numeric_columns(panel)
-    long = long_values(panel, key, cols)
     names = ("p25", "p50", "p75")
     if approx:
         v = F.col("value")
-        stats = long.groupBy(key, "variable").agg(
+        stats = long_values(panel, key, cols).groupBy(key, "variable").agg(
             F.count(v).alias("count"),
             F.avg(v).alias("mean"),
             F.stddev_samp(v).alias("std"),
@@ -185,10 +207,9 @@ def describe_by(
             *approx_percentile_columns(v, QUARTILES, names, accuracy),
         )
     else:
-        small = (rows <= in_memory_max_rows) if rows is not None else at_most_rows(panel, in_memory_max_rows)
-        stats = _exact_stats(long, key, names, small)
-    # A group of identical values has deviation exactly 0; the streaming
-    # update of the second moment can leave rounding noise there.
+        stats = _exact_stats(settle(value_counts(panel, key, cols, determined or {})), key, names)
+    # A group of identical values has deviation exactly 0; summing can leave
+    # rounding noise there.
     std = F.when((F.col("count") >= 2) & (F.col("min") == F.col("max")), F.lit(0.0)).otherwise(F.col("std"))
     return stats.select(
         key,
@@ -200,29 +221,21 @@ def describe_by(
     )
 
 
-def _exact_stats(long: DataFrame, key: str, names: Sequence[str], small: bool) -> DataFrame:
-    """Exact statistics of the exploded panel.
-
-    Count, mean, deviation and extremes are one partial aggregation per
-    ``(key, variable)``. Quartiles come from counts per distinct value (a key
-    that includes the value, so a hot group is spread out): in memory when the
-    input is small enough, else by the range-partitioned rank.
-    """
+def _exact_stats(counts: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+    """Exact statistics from counts per value; squares are summed around the mean."""
     keys = [key, "variable"]
-    v = F.col("value")
-    base = long.groupBy(*keys).agg(
-        F.count(v).alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
+    v, n = F.col("value"), F.when(F.col("value").isNotNull(), F.col("_n")).otherwise(0)
+    base = counts.groupBy(*keys).agg(
+        F.sum(n).alias("count"),
+        (F.sum(v * n) / F.nullif(F.sum(n), F.lit(0))).alias("mean"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
     )
-    counts = long.where(v.isNotNull()).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n"))
-    if small:
-        qs = counts.groupBy(*keys).agg(*percentile_columns(v, QUARTILES, names, F.col("_n")))
-    else:
-        qs = ranked_quantiles(counts, keys, "value", QUARTILES, names, weight="_n")
-    return base.join(qs, keys, "left").select(*keys, "count", "mean", "std", "min", "p25", "p50", "p75", "max")
+    apart = counts.where(v.isNotNull()).join(base.select(*keys, "mean"), keys).groupBy(*keys)
+    squares = apart.agg(F.sum(F.col("_n") * F.pow(v - F.col("mean"), F.lit(2))).alias("squares"))
+    quartiles = ranked_quantiles(counts, keys, "value", QUARTILES, names, weight="_n")
+    std = F.when(F.col("count") >= 2, F.sqrt(F.col("squares") / (F.col("count") - 1)))
+    return base.join(squares, keys, "left").join(quartiles, keys, "left").withColumn("std", std)
 
 
 def stats_wide(stats: DataFrame, key: str, variables: Sequence[str]) -> DataFrame:

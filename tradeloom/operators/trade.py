@@ -80,14 +80,14 @@ NULL_PAYLOAD, NOT_JSON, NO_DATASET, EMPTY = "null_payload", "not_json", "no_data
 
 
 def _record_struct(fields: Sequence[tuple[str, str, str]]) -> str:
-    """A struct type string that reads a record's fields in one cast."""
+    """A struct type string that reads a record's fields as text in one cast."""
     top: dict[str, object] = {}
-    for _, path, typ in fields:
+    for _, path, _ in fields:
         parts = path[2:].split(".")
         node = top
         for p in parts[:-1]:
             node = node.setdefault(p, {})
-        node[parts[-1]] = typ
+        node[parts[-1]] = "string"
 
     def render(node) -> str:
         inner = ", ".join(f"`{k}`: {render(v) if isinstance(v, dict) else v}" for k, v in node.items())
@@ -103,19 +103,27 @@ def payload_parts(payload: Column, fields: Sequence[tuple[str, str, str]] = RECO
     (NULL when the response gives no rows) and ``reason`` is NULL for a usable
     response, else ``null_payload``, ``not_json``, ``no_dataset`` or ``empty``.
 
-    The body must be exactly one JSON value: wrapped in ``[...]`` it has to
-    parse as a one-element array, so truncated text, markup and trailing junk
-    are rejected. That check is a streaming scan that skips over the content.
-    The value is then either a list of records or an object whose ``dataset``
-    member is a list, read straight into typed structs; anything else (an
-    error object, a scalar) has no dataset. A record field that is missing,
-    JSON null or not readable as its type is NULL on its own.
+    The body must be exactly one JSON value, with double quotes: it has to parse
+    both as the only element of a list and as a member of an object, so truncated
+    text, markup and anything after the value are rejected. The value is then
+    either a list of records or an object whose ``dataset`` member is a list;
+    anything else (an error object, a scalar) has no dataset. A list that holds
+    plain values among its records is read element by element, and such an element
+    is a record without fields. A field that is missing or JSON null is NULL.
     """
     rec = _record_struct(fields)
-    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1, F.lit(False))
+    strict = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_bad"}
+    member = F.from_json(F.concat(F.lit('{"v":'), payload, F.lit("}")), "v string, _bad string", strict)
+    only_element = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    one_value = F.coalesce(only_element & member["_bad"].isNull(), F.lit(False))
     lead = F.substring(F.regexp_replace(payload, r"^[ \t\r\n]+", ""), 1, 1)
-    as_list = F.from_json(payload, f"array<{rec}>")
-    as_object = F.from_json(payload, f"struct<dataset: array<{rec}>>").getField("dataset")
+
+    def one_by_one(elements: Column) -> Column:
+        return F.transform(elements, lambda x: F.from_json(x, rec))
+
+    as_list = F.coalesce(F.from_json(payload, f"array<{rec}>"), one_by_one(F.from_json(payload, "array<string>")))
+    dataset = F.from_json(payload, f"struct<dataset: array<{rec}>>")["dataset"]
+    as_object = F.coalesce(dataset, one_by_one(F.from_json(payload, "struct<dataset: array<string>>")["dataset"]))
     records = F.when(one_value & (lead == "["), as_list).when(one_value & (lead == "{"), as_object)
     reason = (
         F.when(payload.isNull(), F.lit(NULL_PAYLOAD))
@@ -126,28 +134,12 @@ def payload_parts(payload: Column, fields: Sequence[tuple[str, str, str]] = RECO
     return records, reason
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a few large-row inputs (one file, few splits) a task per core.
-
-    Parsing response bodies is CPU-bound per row; an input read as fewer
-    splits than there are cores is redistributed so every core parses. An
-    input that already has enough splits is left alone, so large landings
-    are never shuffled for this.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def parse_payloads(
     responses: DataFrame,
     keep: Sequence[str] = ("response_id", "period", "reporterCode"),
     fields: Sequence[tuple[str, str, str]] = RECORD_FIELDS,
 ) -> DataFrame:
     """Each response's typed ``records`` and ``reason`` (NULL when usable)."""
-    if not responses.isStreaming:
-        responses = spread(responses)
     kept = [c for c in keep if c in responses.columns]
     records, reason = payload_parts(F.col("payload"), fields)
     return responses.select(*kept, records.alias("records"), reason.alias("reason"))
@@ -157,11 +149,11 @@ def records_of(parsed: DataFrame, fields: Sequence[tuple[str, str, str]] = RECOR
     """One row per parsed record, nested fields as flat columns."""
     exploded = parsed.select("response_id", F.posexplode("records").alias("record_index", "rec"))
     cols = []
-    for name, path, _ in fields:
+    for name, path, typ in fields:
         c = F.col("rec")
         for part in path[2:].split("."):
             c = c.getField(part)
-        cols.append(c.alias(name))
+        cols.append((c if typ == "string" else c.try_cast(typ)).alias(name))
     return exploded.select("response_id", F.col("record_index").cast("int").alias("record_index"), *cols)
 
 

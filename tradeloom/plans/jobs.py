@@ -11,7 +11,6 @@ wrote, read back.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +25,7 @@ from tradeloom.operators import trade as T
 from tradeloom.plans import prepare
 from tradeloom.plans.inputs import TradeTables, load_tables
 from tradeloom.plans.options import ALL_YEARS, PanelOptions
+from tradeloom.plans.report import report_cells
 from tradeloom.plans.report import summary_report as build_report
 from tradeloom.plans.run import run_trade_panel as run_all
 from tradeloom.session import run_dir
@@ -54,10 +54,17 @@ def _panel(spark: SparkSession, tables_dir: str, options: PanelOptions = STANDAR
     return P.build_panel(sel.filtered, ind, grav)
 
 
-def _materialized_panel(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
-    """The panel computed once and kept for the aggregations over it, with its row count."""
-    panel = _panel(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    return panel, panel.count()
+def _written_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The panel written to shared storage and read back for the aggregations over it."""
+    path = f"{run_dir(spark, 'panel')}/panel"
+    _panel(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _selected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The panel's records before enrichment, with their year: enough to count them."""
+    t = _tables(spark, tables_dir)
+    return T.derive_year(prepare.prepare_trade(t, _codes(t), STANDARD).filtered)
 
 
 # Sources --------------------------------------------------------------------
@@ -328,11 +335,11 @@ def numeric_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def yearly_reporters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.yearly_reporters(_panel(spark, tables_dir))
+    return R.yearly_reporters(_selected(spark, tables_dir))
 
 
 def country_year_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.country_year_matrix(_panel(spark, tables_dir))
+    return R.country_year_matrix(_selected(spark, tables_dir))
 
 
 def missing_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -340,20 +347,20 @@ def missing_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.product_summary(_panel(spark, tables_dir))
+    return R.product_summary(_selected(spark, tables_dir))
 
 
 def unique_combos_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.unique_combos_by_year(_panel(spark, tables_dir))
+    return R.unique_combos_by_year(_selected(spark, tables_dir))
 
 
 def unique_combos_by_year_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.unique_combos_by_year_approx(_panel(spark, tables_dir))
+    return R.unique_combos_by_year_approx(_selected(spark, tables_dir))
 
 
 def _stats(spark: SparkSession, tables_dir: str, key: str) -> DataFrame:
-    panel, rows = _materialized_panel(spark, tables_dir)
-    return R.describe_by(panel, key, rows=rows)
+    panel = _written_panel(spark, tables_dir)
+    return R.describe_by(panel, key, determined=P.determined_columns(panel, STANDARD.gravity_variables))
 
 
 def stats_by_reporter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -374,9 +381,10 @@ def stats_by_year_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stats_by_year_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stats_by_Year widened to one column per variable and statistic."""
-    panel, rows = _materialized_panel(spark, tables_dir)
+    panel = _written_panel(spark, tables_dir)
     variables = R.numeric_columns(panel)
-    return R.stats_wide(R.describe_by(panel, "year", variables, rows=rows), "year", variables)
+    determined = P.determined_columns(panel, STANDARD.gravity_variables)
+    return R.stats_wide(R.describe_by(panel, "year", variables, determined=determined), "year", variables)
 
 
 def _sheet_sizes(tables: dict[str, DataFrame]) -> DataFrame:
@@ -388,10 +396,10 @@ def _sheet_sizes(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The report's sheets and their row counts."""
+    """Every cell of the report's nine tables."""
     t = _tables(spark, tables_dir)
-    panel, rows = _materialized_panel(spark, tables_dir)
-    return _sheet_sizes(build_report(panel, t.indicator_catalog, STANDARD.series, rows=rows))
+    panel = _written_panel(spark, tables_dir)
+    return report_cells(build_report(panel, t.indicator_catalog, STANDARD.series, pair_attributes=STANDARD.gravity_variables))
 
 
 # Estimation ------------------------------------------------------------------
@@ -419,12 +427,11 @@ def gravity_ppml(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_trade_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Selected records written one partition per year, read back with file_year."""
+    """Selected records written as one output per year, read back with file_year."""
     t = _tables(spark, tables_dir)
     sel = prepare.prepare_trade(t, _codes(t), STANDARD)
     out = run_dir(spark, "write_trade_by_year")
-    path = sinks.write_trade_by_year(sel.selected, out, STANDARD.level_name)
-    return spark.read.parquet(path)
+    return sinks.read_trade_by_year(spark, sinks.write_trade_by_year(sel.selected, out, STANDARD.level_name))
 
 
 def write_trade(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -438,8 +445,8 @@ def write_trade(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report written one table per sheet; its sheets and row counts read back."""
     t = _tables(spark, tables_dir)
-    panel, rows = _materialized_panel(spark, tables_dir)
-    tables = build_report(panel, t.indicator_catalog, STANDARD.series, rows=rows)
+    panel = _written_panel(spark, tables_dir)
+    tables = build_report(panel, t.indicator_catalog, STANDARD.series, pair_attributes=STANDARD.gravity_variables)
     paths = sinks.write_report(tables, run_dir(spark, "write_report"))
     return _sheet_sizes({name: spark.read.parquet(path) for name, path in paths.items()})
 
@@ -454,7 +461,7 @@ def run_trade_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole run written to a new folder; each output with its row count read back."""
     out = run_dir(spark, "run_trade_panel")
     run_all(spark, tables_dir, out, STANDARD)
-    names = ["WorldBank_Data", "UNComtrade_AG2", "UNComtrade_AG2_Merged", "Slice_Coverage", "Payload_Quarantine",
+    names = ["WorldBank_Data", "UNComtrade_AG2_[0-9]*", "UNComtrade_AG2_Merged", "Slice_Coverage", "Payload_Quarantine",
              "Unresolved_Reporters", "Merged_Trade_WB_CEPII"]
     written = {n: spark.read.parquet(f"{out}/{n}") for n in names}
     report_dir = f"{out}/Summary_Report"

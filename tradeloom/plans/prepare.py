@@ -72,13 +72,20 @@ def extracts(tables: TradeTables) -> DataFrame:
     return trade.union_extracts(*parts)
 
 
-def prepare_trade(tables: TradeTables, codes: DataFrame, options: PanelOptions) -> TradeSelection:
-    """Select and consolidate trade records for the configured request."""
+def prepare_trade(tables: TradeTables, codes: DataFrame, options: PanelOptions, keep: str | None = None) -> TradeSelection:
+    """Select and consolidate trade records for the configured request.
+
+    With ``keep``, the selection is written to that path first and everything is
+    derived from it, so the landed records are read once for many outputs.
+    """
     resolved = countries.resolve_reporters(codes, options.reporter_list())
     reporter_codes = countries.reporter_code_set(resolved)
     selected = trade.select_trade(
         extracts(tables), reporter_codes, options.years, options.trade_filters, options.product_level
     )
+    if keep is not None:
+        selected.write.parquet(keep)
+        selected = selected.sparkSession.read.parquet(keep)
     filtered = trade.filter_partners(selected, options.partner_list())
     years = options.years
     if years is None:

@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tradeloom.functions import quoted
 from tradeloom.operators import indicators, report
+from tradeloom.operators.panel import determined_columns
 
 
 def summary_report(
@@ -15,17 +18,18 @@ def summary_report(
     series: Sequence[str] = indicators.DEFAULT_SERIES,
     keep_codes: bool = False,
     approx: bool = False,
-    rows: int | None = None,
+    pair_attributes: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
     """The report tables by sheet name, omitting those whose columns are absent.
 
     Statistics tables are in long form (one row per key and variable). Each
     table is one grouped aggregation over the panel with map-side combining;
-    the panel should be materialised (persisted or written and re-read) so
-    that the tables share it. ``rows`` is its row count, when known.
+    the panel should be written and re-read so that the tables share it.
+    ``pair_attributes`` names its columns that depend on the country pair alone.
     """
     cols = set(panel.columns)
     numeric = report.numeric_columns(panel)
+    determined = determined_columns(panel, pair_attributes)
     out: dict[str, DataFrame] = {}
     if {"year", "reporterISO"} <= cols:
         out["Yearly_Reporters"] = report.yearly_reporters(panel)
@@ -40,5 +44,23 @@ def summary_report(
         out["Unique_Combos_Year"] = combos(panel)
     for sheet, key in (("Stats_by_Reporter", "reporterISO"), ("Stats_by_Year", "year"), ("Stats_by_Product", "cmdCode")):
         if key in cols and numeric:
-            out[sheet] = report.describe_by(panel, key, numeric, approx=approx, rows=rows)
+            out[sheet] = report.describe_by(panel, key, numeric, approx=approx, determined=determined)
+    return out
+
+
+SHEET_KEYS = ("reporterISO", "year", "cmdCode", "WB_Code", "variable")
+
+
+def report_cells(tables: dict[str, DataFrame]) -> DataFrame:
+    """The content of all report tables: one row per cell, as text, with sheet, key and column.
+
+    The key joins the table's leading columns, such as year and product code, by ``|``.
+    """
+    out = None
+    for sheet, df in tables.items():
+        keys = [c for c in df.columns if c in SHEET_KEYS] or df.columns[:1]
+        cells = [F.struct(F.lit(c).alias("column"), F.col(quoted(c)).cast("string").alias("value")) for c in df.columns if c not in keys]
+        key = F.concat_ws("|", *[F.coalesce(F.col(quoted(c)).cast("string"), F.lit("")) for c in keys])
+        part = df.select(F.lit(sheet).alias("sheet"), key.alias("key"), F.inline(F.array(*cells)))
+        out = part if out is None else out.unionByName(part)
     return out

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators import countries, trade
@@ -13,6 +12,7 @@ from tradeloom.plans import prepare
 from tradeloom.plans.inputs import load_tables
 from tradeloom.plans.options import PanelOptions
 from tradeloom.plans.report import summary_report
+from tradeloom.session import run_dir
 from tradeloom.sources import sinks
 
 
@@ -35,7 +35,7 @@ def run_trade_panel(
 ) -> RunOutputs:
     """Build every output of a run and, given ``out_dir``, write them.
 
-    Written: ``WorldBank_Data``, ``UNComtrade_<level>`` (one partition per
+    Written: ``WorldBank_Data``, ``UNComtrade_<level>_<year>`` (one per
     year, before the partner filter), ``UNComtrade_<level>_Merged``,
     ``Slice_Coverage`` (records per requested slice, empty ones named),
     ``Payload_Quarantine`` (responses without records and why),
@@ -49,14 +49,17 @@ def run_trade_panel(
     codes = prepare.prepare_country_codes(tables)
     gravity = prepare.prepare_gravity(tables, options.gravity_variables)
     indicators = prepare.prepare_indicators(tables, codes, options)
-    selection = prepare.prepare_trade(tables, codes, options)
+    selection = prepare.prepare_trade(tables, codes, options, keep=f"{run_dir(spark, 'selection')}/records")
     panel = None
     tables_out: dict[str, DataFrame] = {}
     if out_dir is not None:
         if indicators is not None:
             sinks.write_indicators(indicators, out_dir, fmt)
-        sinks.write_trade_by_year(selection.selected, out_dir, options.level_name, fmt)
-        sinks.write_trade(selection.filtered, out_dir, options.level_name, fmt)
+        # An empty selection leaves earlier trade outputs as they are.
+        if not selection.selected.isEmpty():
+            sinks.write_trade_by_year(selection.selected, out_dir, options.level_name, fmt)
+        if not selection.filtered.isEmpty():
+            sinks.write_trade(selection.filtered, out_dir, options.level_name, fmt)
         # What the inputs lack: slices without records and unusable responses,
         # so they can be requested again.
         sinks.write_table(trade.slice_coverage(selection.grid, selection.selected), f"{out_dir.rstrip('/')}/Slice_Coverage", fmt)
@@ -64,17 +67,14 @@ def run_trade_panel(
             sinks.write_table(trade.payload_quarantine(tables.trade_responses), f"{out_dir.rstrip('/')}/Payload_Quarantine", fmt)
         sinks.write_table(countries.unresolved_reporters(selection.reporters), f"{out_dir.rstrip('/')}/Unresolved_Reporters", fmt)
     if options.merge:
-        panel = build_panel(selection.filtered, indicators, gravity)
-        if out_dir is not None:
-            # The report reads the written panel back: the panel is computed
-            # once and the report's lineage starts at durable files.
-            path = sinks.write_panel(panel, out_dir, fmt)
-            if fmt == "parquet":
-                panel = spark.read.parquet(path)
-        else:
-            panel = panel.persist(StorageLevel.MEMORY_AND_DISK)
-        rows = panel.count()
-        tables_out = summary_report(panel, tables.indicator_catalog, options.series, options.keep_codes, rows=rows)
-        if out_dir is not None and rows > 0:
+        # The report reads the written panel back: the panel is computed once
+        # and the report's lineage starts at durable files.
+        path = f"{run_dir(spark, 'panel')}/panel"
+        build_panel(selection.filtered, indicators, gravity).write.parquet(path)
+        panel = spark.read.parquet(path)
+        attributes = [] if isinstance(options.gravity_variables, str) else options.gravity_variables
+        tables_out = summary_report(panel, tables.indicator_catalog, options.series, options.keep_codes, pair_attributes=attributes)
+        if out_dir is not None and not panel.isEmpty():
+            sinks.write_panel(panel, out_dir, fmt)
             sinks.write_report(tables_out, f"{out_dir.rstrip('/')}/Summary_Report", fmt)
     return RunOutputs(codes, gravity, indicators, selection, panel, tables_out)

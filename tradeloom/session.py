@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -29,3 +29,13 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder for one run of a job, inside :func:`work_dir`."""
     return f"{work_dir(spark)}/tradeloom/{name}-{uuid.uuid4().hex}"
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder.
+
+    Later reads start from those files, so a lost executor costs no recomputation
+    and the rows stay in the partitions they were written from.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint()

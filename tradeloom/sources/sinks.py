@@ -8,12 +8,13 @@ earlier run left, so re-running after a failure gives the same outputs.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from multiprocessing.pool import ThreadPool
 
-from pyspark.sql import DataFrame
-
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.functions import quoted, read_whole_int
+from tradeloom.functions import read_whole_int
+from tradeloom.session import run_dir
 
 # CSV options that keep values as they are: no trimming, quotes doubled, empty
 # strings kept distinct from NULL.
@@ -46,39 +47,33 @@ def write_indicators(indicators: DataFrame, out_dir: str, fmt: str = "parquet")
     return write_table(indicators, _out(out_dir, "WorldBank_Data"), fmt)
 
 
-def trade_by_year_path(out_dir: str, level: str) -> str:
-    return _out(out_dir, f"UNComtrade_{level}")
-
+def write_trade_by_year(trade: DataFrame, out_dir: str, level: str = "AG2", fmt: str = "parquet") -> dict[int, str]:
+    """Write selected records as one output per year, before any partner filter.
 
-def write_trade_by_year(trade: DataFrame, out_dir: str, level: str = "AG2", fmt: str = "parquet") -> str:
-    """Write selected records as one partition per year, before any partner filter.
-
-    The year is the period read as a whole number (``file_year``). Dynamic
-    partition overwrite replaces only the years this run holds; years without
-    rows get no partition and earlier years stay.
+    The year is the period read as a whole number; its output is
+    ``UNComtrade_<level>_<year>``. Only years with rows are written, and each
+    replaces its own earlier output. The records are first written once,
+    partitioned by year (a rebalance splits a hot year and packs small ones),
+    so each year's output reads only its own rows. Returns the paths by year.
     """
-    path = trade_by_year_path(out_dir, level)
     spark = trade.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        w = trade.withColumn("file_year", read_whole_int("period")).where("file_year IS NOT NULL")
-        # Range-partition on (year, row hash): each task then holds one or
-        # two years, so a year gets a few large files instead of one small
-        # file from every input split, and a year holding most rows is still
-        # spread over many tasks by the hash.
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        row_hash = F.xxhash64(*[F.col(quoted(c)) for c in trade.columns])
-        w = w.repartitionByRange(parts, "file_year", row_hash)
-        writer = w.write.mode("overwrite").partitionBy("file_year")
-        if fmt == "csv":
-            writer.options(**CSV_OPTIONS).csv(path)
-        else:
-            writer.format(fmt).save(path)
-    finally:
-        spark.conf.set(key, before)
-    return path
+    staged = f"{run_dir(spark, 'trade-by-year')}/records"
+    rows = trade.withColumn("file_year", read_whole_int("period")).where("file_year IS NOT NULL")
+    rows.hint("rebalance", "file_year").write.partitionBy("file_year").parquet(staged)
+    back = spark.read.schema(rows.schema).parquet(staged)
+    years = sorted(r["file_year"] for r in back.select("file_year").distinct().collect())
+
+    def write_year(year: int) -> str:
+        return write_table(back.where(F.col("file_year") == year).drop("file_year"), _out(out_dir, f"UNComtrade_{level}_{year}"), fmt)
+
+    with ThreadPool(8) as pool:
+        return dict(zip(years, pool.map(write_year, years)))
+
+
+def read_trade_by_year(spark: SparkSession, paths: Mapping[int, str]) -> DataFrame:
+    """The per-year Parquet outputs together, with the year of each as ``file_year``."""
+    year = F.regexp_extract("_metadata.file_path", r"_(-?\d+)/[^/]*$", 1).cast("int")
+    return spark.read.parquet(*paths.values()).withColumn("file_year", year)
 
 
 def write_trade(trade: DataFrame, out_dir: str, level: str = "AG2", fmt: str = "parquet") -> str:
