@@ -84,7 +84,7 @@ def language(text: Column, model: CompressionClassifier) -> Column:
     return classify(text)
 
 
-def keep_identified(docs: DataFrame, min_margin: float = 0.005) -> DataFrame:
+def keep_identified(docs: DataFrame, min_margin: float = 0.001) -> DataFrame:
     """The documents whose language is clear, with all their columns.
 
     Undetermined texts and those whose two best languages lie within
