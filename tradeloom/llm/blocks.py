@@ -22,7 +22,7 @@ import pandas as pd
 import zstandard
 from pyspark import TaskContext
 
-BLOCK_CHARS = 5_000_000
+BLOCK_CHARS = 3_000_000
 
 
 def pack(numbers: np.ndarray) -> bytes:

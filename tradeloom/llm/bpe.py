@@ -11,6 +11,7 @@ are encoded as the tokenizer does; repeated rows and ids are all returned.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -24,6 +25,8 @@ from tradeloom.llm.blocks import blocks, pack, pack_words, place_words, unpack,
 
 
 def load(definition: str) -> Tokenizer:
+    """A tokenizer that uses one thread, as a Spark task has one core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -55,8 +58,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, output: str, columns:
         asked = [unpack_words(x) for x in parcels["words"]]
         distinct = sorted(set().union(*asked))
         tokenizer, ids = load(definition), {}
-        for i in range(0, len(distinct), 20_000):
-            part = distinct[i : i + 20_000]
+        for i in range(0, len(distinct), 5_000):
+            part = distinct[i : i + 5_000]
             found = tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
             ids.update(zip(part, [e.ids for e in found], strict=True))
         answers = [[ids[w] for w in words] for words in asked]
@@ -87,15 +90,20 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, output: str, columns:
         pieces = load(definition).get_vocab(with_added_tokens=True)
         piece_of = np.empty(max(pieces.values()) + 1, object)
         piece_of[list(pieces.values())] = list(pieces)
-        numbers, pieces = list(map(str, ids.tolist())), piece_of[ids].tolist()
-        spans = list(zip(bounds, bounds[1:], strict=False))
-        numbers, pieces = ([" ".join(x[a:b]) for a, b in spans] for x in (numbers, pieces))
-        filled = np.array(lengths > 0)
-        out = []
-        for t in texts:
-            t_filled = t[filled[t]].tolist()
-            out.append((int(lengths[t].sum()), *(sha256(" ".join([x[w] for w in t_filled]).encode()).hexdigest() for x in (numbers, pieces))))
-        return pd.DataFrame(out, columns=["n_tokens", "ids_sha256", "decoded_sha256"]).assign(doc_id=block["doc_ids"])
+        filled = lengths > 0
+        texts_filled = [t[filled[t]].tolist() for t in texts]
+
+        def digests(tokens: list[str]) -> list[str]:
+            """Of each text's tokens joined by spaces, made from each distinct word's own."""
+            spelled = [" ".join(tokens[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
+            return [sha256(" ".join([spelled[w] for w in t]).encode()).hexdigest() for t in texts_filled]
+
+        return pd.DataFrame({
+            "doc_id": block["doc_ids"],
+            "n_tokens": [int(lengths[t].sum()) for t in texts],
+            "ids_sha256": digests([str(i) for i in ids.tolist()]),
+            "decoded_sha256": digests(piece_of[ids].tolist()),
+        })
 
     texts = docs.select(F.col("doc_id").cast("string"), "text")
     answers = texts.mapInPandas(ask, "shard int, block long, words binary").groupBy("shard").applyInPandas(encode, "shard int, block long, lengths binary, ids binary")
