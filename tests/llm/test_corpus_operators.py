@@ -164,6 +164,19 @@ def test_language_by_compression(spark, docs):
     assert language.keep_identified(docs.limit(0)).count() == 0
 
 
+def test_long_texts_keep_their_language(spark):
+    # Two made-up languages, each with 2,000 words of its own; one text is 2,500 times longer than the others.
+    rng = random.Random(5)
+    known = {x: words(i, 2000, letters).split() for i, (x, letters) in enumerate({"xa": "abcdefghijkl", "xb": "ghijklmnopqr"}.items())}
+    rows = [(i, " ".join(rng.choices(known[x], k=400)), x) for i, x in enumerate(["xa", "xb"] * 20)]
+    rows.append((40, " ".join(rng.choices(known["xa"], k=1_000_000)), "xa"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn_languages(docs.where("doc_id between 1 and 39"))
+    short, long = (model.classify(rows[i][1]) for i in (0, 40))
+    assert short[0] == long[0] == "xa" and long[1] > short[1] / 2
+    assert language.keep_identified(docs).count() == 41
+
+
 def test_elias_fano_reads_any_span():
     rng = np.random.default_rng(3)
     for n, top in ((0, 1), (1, 9), (9000, 10**6), (5000, 2**47)):

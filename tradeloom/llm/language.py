@@ -1,8 +1,10 @@
 """Language identification by compression.
 
 One dictionary of sample text per language primes a zstandard compressor. A text
-is compressed once with each dictionary; the language whose dictionary gives the
-smallest output wins, and the relative gap to the second smallest is the margin.
+is compressed piece by piece with each dictionary; the language whose dictionary gives
+the smallest sum over all pieces wins, and the relative gap to the second smallest is
+the margin. Every piece starts from the dictionary alone, so the margin of a text does
+not shrink as it gets longer.
 
 Defined results: a null text, or one without a letter, is ``und`` with margin 0;
 ties go to the language with more training documents; with a single learned
@@ -23,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 UNDETERMINED = "und"
+#: Bytes compressed at a time: few, so that the dictionary counts for more than the piece's own history.
+PIECE = 4096
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 RESULT = StructType([StructField("lang", StringType()), StructField("margin", DoubleType())])
 
@@ -51,7 +55,8 @@ class CompressionClassifier:
             for raw in self.dictionaries.values():
                 primed = zstandard.ZstdCompressionDict(raw, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
                 self.compressors.append(zstandard.ZstdCompressor(compression_params=params, dict_data=primed))
-        sizes = np.array([len(c.compress(body)) for c in self.compressors])
+        pieces = [body[i : i + PIECE] for i in range(0, len(body), PIECE)]
+        sizes = np.array([sum(len(c.compress(x)) for x in pieces) for c in self.compressors])
         best = int(sizes.argmin())
         others = np.delete(sizes, best)
         margin = 1 - sizes[best] / others.min() if len(others) else 1.0
