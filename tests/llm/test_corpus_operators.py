@@ -162,6 +162,9 @@ def test_language_by_compression(spark, docs):
     assert {(r.found.lang, r.found.margin) for r in odd.collect()} == {("und", 0.0)}
     assert language.keep_identified(docs).columns == docs.columns
     assert language.keep_identified(docs.limit(0)).count() == 0
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = language.keep_identified(unlabelled)
+    assert kept.columns == docs.columns and kept.count() == docs.count() - 3
 
 
 def test_long_texts_keep_their_language(spark):

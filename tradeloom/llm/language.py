@@ -8,8 +8,9 @@ not shrink as it gets longer.
 
 Defined results: a null text, or one without a letter, is ``und`` with margin 0;
 ties go to the language with more training documents; with a single learned
-language every text with letters gets it with margin 1. Classification is one pass
-over the documents without a shuffle and reads every text whole.
+language every text with letters gets it with margin 1, and without any every text is
+``und``. Classification is one pass over the documents without a shuffle and reads every
+text whole.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pandas as pd
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 UNDETERMINED = "und"
 #: Bytes compressed at a time: few, so that the dictionary counts for more than the piece's own history.
@@ -89,11 +90,20 @@ def language(text: Column, model: CompressionClassifier) -> Column:
     return classify(text)
 
 
+@F.pandas_udf(BooleanType())
+def has_letters(text: pd.Series) -> pd.Series:
+    return text.map(lambda x: bool(letters(x))).astype(bool)
+
+
 def keep_identified(docs: DataFrame, min_margin: float = 0.001) -> DataFrame:
     """The documents whose language is clear, with all their columns.
 
     Undetermined texts and those whose two best languages lie within
-    ``min_margin`` of each other go. The model learns from the documents' own lang.
+    ``min_margin`` of each other go. The model learns from the documents' own lang;
+    where that teaches no language, every text with letters stays.
     """
-    found = docs.select(F.struct("*").alias("doc"), language(docs["text"], learn_languages(docs)).alias("found"))
+    model = learn_languages(docs)
+    if not model.dictionaries:
+        return docs.where(has_letters("text"))
+    found = docs.select(F.struct("*").alias("doc"), language(docs["text"], model).alias("found"))
     return found.where((F.col("found.lang") != UNDETERMINED) & (F.col("found.margin") >= min_margin)).select("doc.*")
