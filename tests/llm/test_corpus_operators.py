@@ -167,6 +167,13 @@ def test_language_by_compression(spark, docs):
     assert kept.columns == docs.columns and kept.count() == docs.count() - 3
 
 
+def test_copies_count_once_in_a_dictionary(spark):
+    # Made-up texts, each there five times.
+    rows = [(words(i, 20), "xa") for i in range(6)] * 5
+    model = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"), docs_per_language=3)
+    assert sum(t.encode() in model.dictionaries["xa"] for t, _ in rows[:6]) == 3
+
+
 def test_long_texts_keep_their_language(spark):
     # Two made-up languages, each with 2,000 words of its own; one text is 2,500 times longer than the others.
     rng = random.Random(5)

@@ -67,14 +67,16 @@ class CompressionClassifier:
 def learn_languages(docs: DataFrame, dictionary_bytes: int = 60_000, docs_per_language: int = 200) -> CompressionClassifier:
     """Dictionaries from labelled rows (text, lang).
 
-    Per language at most ``docs_per_language`` documents, chosen by a hash of their
-    text, give at most ``dictionary_bytes`` bytes; nothing else reaches the driver.
+    Per language at most ``docs_per_language`` different texts, chosen by their hash,
+    give at most ``dictionary_bytes`` bytes; nothing else reaches the driver. Copies
+    count once, so a large group of them cannot fill a dictionary.
     """
-    rows = docs.where("lang is not null and text is not null").select("lang", "text")
+    rows = docs.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    part = F.substring("text", 1, dictionary_bytes).alias("text")
-    chosen = rows.select("lang", "text", F.row_number().over(order).alias("place")).where(F.col("place") <= docs_per_language).select("lang", part, "place").toPandas()
+    order = Window.partitionBy("lang").orderBy("hash")
+    first = rows.select("lang", "hash").distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= docs_per_language)
+    part = F.min(F.substring("text", 1, dictionary_bytes)).alias("text")
+    chosen = rows.join(F.broadcast(first), ["lang", "hash"]).groupBy("lang", "place").agg(part).toPandas()
     texts = {lang: b" ".join(letters(t) for t in g.sort_values("place")["text"])[:dictionary_bytes] for lang, g in chosen.groupby("lang")}
     by_count = sorted(texts, key=lambda x: (-counts[x], x))
     return CompressionClassifier({x: texts[x] for x in by_count if len(texts[x]) >= 8})
