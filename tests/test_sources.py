@@ -8,7 +8,8 @@ from tradeloom.plans.inputs import load_tables
 from tradeloom.plans.options import ALL_YEARS, PanelOptions
 from tradeloom.plans.run import run_trade_panel
 from tradeloom.sources.builtin_codes import BUILTIN_CODES
-from tradeloom.sources.tables import read_country_codes, read_gravity
+from tradeloom.sources.sinks import write_table
+from tradeloom.sources.tables import read_country_codes, read_gravity, read_indicator_catalog
 
 
 def test_gravity_csv_keeps_file_order_and_text(spark, scratch):
@@ -38,6 +39,14 @@ def test_country_codes_csv_keeps_leading_zeros(spark, scratch):
     assert [(r.ISO3, r.CountryCode) for r in rows] == [(" aaa ", "004"), ("BBB", "4 ")]
 
 
+def test_written_csv_reads_back_unchanged(spark, scratch):
+    # Made-up descriptions with quotes, commas, line breaks, a backslash and padding.
+    rows = [("A", 'Rate, "net", of all'), ("B", "two\nlines, here"), ("C", ' "x" '), ("D", "back\\slash"), ("E", None)]
+    path = write_table(spark.createDataFrame(rows, "ID string, Description string").coalesce(1), os.path.join(scratch, "catalog.csv"), "csv")
+    back = read_indicator_catalog(spark, path).orderBy("row_id").collect()
+    assert [(r.ID, r.Description) for r in back] == rows
+
+
 def test_builtin_codes_stand_in_for_a_missing_override_table(spark, scratch):
     t = load_tables(spark, scratch)
     assert t.code_overrides.count() == len(BUILTIN_CODES) == 173

@@ -53,9 +53,12 @@ def has_table(spark: SparkSession, tables_dir: str, name: str) -> bool:
     return fs.exists(jpath)
 
 
-def _text_csv(spark: SparkSession, path: str) -> DataFrame:
+def _text_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """A CSV file read with every field as text, nothing inferred or trimmed.
 
+    Quotes inside a quoted field are doubled. With ``line_breaks`` quoted fields may
+    hold line breaks; each file is then read by one task, so this is for small files.
+
     File order is kept as ``row_id``: the file, the split offset and the row's
     increasing id within its split. Spark does not read splits in file order,
     so this struct, not a plain counter, is what orders the rows.
@@ -63,6 +66,8 @@ def _text_csv(spark: SparkSession, path: str) -> DataFrame:
     df = (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("escape", '"')
+        .option("multiLine", line_breaks)
         .option("nullValue", None)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
@@ -77,10 +82,10 @@ def _text_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.select(order.alias("row_id"), *[F.col(f"`{c}`") for c in df.columns])
 
 
-def read_text_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_text_table(spark: SparkSession, path: str, schema: str | None = None, line_breaks: bool = False) -> DataFrame:
     """Read a table whose fields are text, from Parquet or a ``.csv`` file or folder."""
     if path.endswith(".csv") or path.rstrip("/").endswith("_csv"):
-        return _text_csv(spark, path)
+        return _text_csv(spark, path, line_breaks)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)
 
@@ -98,11 +103,11 @@ def read_gravity(spark: SparkSession, path: str) -> DataFrame:
 
 def read_country_codes(spark: SparkSession, path: str) -> DataFrame:
     """The user's ISO3 to numeric-code mapping as text, exactly as stored, in file order."""
-    raw = read_text_table(spark, path, TABLE_SCHEMAS["country_codes"])
+    raw = read_text_table(spark, path, TABLE_SCHEMAS["country_codes"], line_breaks=True)
     return raw.select("row_id", F.col("ISO3").cast("string"), F.col("CountryCode").cast("string"))
 
 
 def read_indicator_catalog(spark: SparkSession, path: str) -> DataFrame:
     """The indicator series list (``ID``, ``Description``) as stored, in file order."""
-    raw = read_text_table(spark, path, TABLE_SCHEMAS["indicator_catalog"])
+    raw = read_text_table(spark, path, TABLE_SCHEMAS["indicator_catalog"], line_breaks=True)
     return raw.select("row_id", F.col("ID").cast("string"), F.col("Description").cast("string"))
