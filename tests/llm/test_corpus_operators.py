@@ -133,6 +133,18 @@ def test_main_text_of_pages():
     assert html_text.main_text(None) == html_text.main_text("<p>") == ""
 
 
+def test_main_text_of_other_layouts():
+    # Made-up pages whose wrappers and headers carry names of page furniture.
+    prose = "<p>A long paragraph, with words, of the article. It goes on, and on.</p>"
+    want = "Title A long paragraph, with words, of the article. It goes on, and on."
+    comments = f"<div id='comments'>{9 * prose}</div>"
+    assert html_text.main_text(f"<body><div class='page has-sidebar'><h1>Title</h1>{prose}</div>{comments}") == want
+    assert html_text.main_text(f"<body><div class='content-sidebar-wrap'><h1>Title</h1>{prose}{comments}</div>") == want
+    assert html_text.main_text(f"<article><div class='article-header'><h1>Title</h1></div>{prose}</article>{comments}") == want
+    assert html_text.main_text(f"<body><h1>Title</h1>{prose}<ul><li>one<li>two</ul>") == want + " one two"
+    assert html_text.main_text(f"<body><h1>Title</h1>{prose}<div class='sidebar'><p>Short, no.</div>") == want
+
+
 def test_neighbours_recall(spark):
     x = np.random.default_rng(1).normal(size=(600, 16)).astype("float32")
     x[7] = x[8]

@@ -6,7 +6,8 @@ punctuated blocks, menus have short, bare ones. Scores are smoothed along the pa
 heading or a list inside an article shares the score of the article around it, and
 paths well below the page's usual score are dropped. Elements that say what they are
 (navigation, footers, forms, scripts, blocks named as adverts, notices or comments)
-never count.
+never count. A name that only tells of the layout, such as a sidebar's, does not drop an
+element that holds most of the page's prose.
 
 Defined results: null or empty html gives an empty text, and so does a page without a
 block of prose; unclosed elements end where a browser ends them; every page is read
@@ -36,21 +37,45 @@ NAMED = {
     "footer", "header", "masthead", "share", "sharing", "social", "related", "recommended", "newsletter", "subscribe", "signup",
     "popup", "modal", "overlay", "widget", "login", "search", "contentinfo", "complementary",
 }
+#: Those that the element around a whole page can have in its name, too.
+LAYOUT = {"sidebar", "aside", "header", "masthead", "menu", "nav", "navbar", "toolbar", "widget", "overlay", "search"}
+#: Beside these, a name tells what an element has, or whose header it is.
+HAVING = {"has", "have", "with", "without", "no"}
+ARTICLE = {"article", "post", "entry", "content", "story"}
+#: Elements of running text; directly under body they belong together.
+FLOW = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "ul", "ol", "li", "dl", "dt", "dd", "blockquote", "pre"}
 #: Elements that end an open one of the given names.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 LEAST_SHARE = 0.2
 
 
+def other_parts(names: str) -> set[str]:
+    """The words in class names, ids and roles that say an element is not the article."""
+    found = set()
+    for name in names.lower().split():
+        parts = set(re.findall("[a-z]+", name))
+        if not parts & HAVING:
+            found |= parts & NAMED - ({"header"} if parts & ARTICLE else set())
+    return found
+
+
 class Blocks(HTMLParser):
-    """Collects (path, text) of every block that is not dropped."""
+    """Collects (path, text) of every block that is not dropped.
 
-    def __init__(self) -> None:
+    Elements are numbered in the order of their start tags. ``held`` has the length of
+    the prose in each one dropped for a layout name; those in ``spared`` are not dropped.
+    """
+
+    def __init__(self, spared: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[str] = []
         self.dropped_from: int | None = None
         self.text: list[str] = []
         self.found: list[tuple[tuple[str, ...], str]] = []
+        self.spared, self.number, self.prose = spared, 0, 0
+        self.held: dict[int, int] = {}
+        self.holder: int | None = None
 
     def flush(self) -> None:
         if text := " ".join("".join(self.text).split()):
@@ -63,7 +88,7 @@ class Blocks(HTMLParser):
             self.flush()
         del self.open[depth:]
         if self.dropped_from is not None and self.dropped_from >= depth:
-            self.dropped_from = None
+            self.dropped_from = self.holder = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -80,6 +105,7 @@ class Blocks(HTMLParser):
                 if self.open[depth] not in INLINE:
                     break
             self.flush()
+        self.number += 1
         if self.dropped_from is None and self.drops(tag, attrs):
             self.dropped_from = len(self.open)
         self.open.append(tag)
@@ -87,8 +113,16 @@ class Blocks(HTMLParser):
     def drops(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in DROPPED or (tag == "header" and not {"article", "main"} & set(self.open)):
             return True
-        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        return tag not in CONTENT and (bool(NAMED & set(re.split(r"[^a-z]+", named))) or any(k == "hidden" for k, _ in attrs))
+        if tag in CONTENT:
+            return False
+        if any(k == "hidden" for k, _ in attrs):
+            return True
+        parts = other_parts(" ".join(v or "" for k, v in attrs if k in ("class", "id", "role")))
+        if parts and parts <= LAYOUT:
+            if self.number in self.spared:
+                return False
+            self.holder = self.number
+        return bool(parts)
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, -1, -1):
@@ -99,6 +133,10 @@ class Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.dropped_from is None:
             self.text.append(data)
+            if PUNCTUATION.search(data):
+                self.prose += len(data)
+        elif self.holder is not None and PUNCTUATION.search(data) and not DROPPED & set(self.open):
+            self.held[self.holder] = self.held.get(self.holder, 0) + len(data)
 
 
 def path_scores(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
@@ -115,14 +153,29 @@ def path_scores(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ..
             total[path[:depth]] += value * chars[path]
             weight[path[:depth]] += chars[path]
     around = {p: [p[:d] for d in range(1, len(p) + 1) if p[d - 1] not in ("html", "body")] or [p] for p in fused}
-    return {p: sum(total[a] / weight[a] for a in above) / len(above) for p, above in around.items()}
+    shares = {p: [total[a] / weight[a] for a in above] for p, above in around.items()}
+    loose = [p for p in fused if set(p) <= FLOW | {"html", "body"}]
+    for path in loose:
+        shares[path].append(sum(fused[p] * chars[p] for p in loose) / sum(chars[p] for p in loose))
+    return {p: sum(x) / len(x) for p, x in shares.items()}
+
+
+def parse(html: str) -> Blocks:
+    """The page's blocks; an element with most of the prose is not dropped for a layout name."""
+    spared: frozenset[int] = frozenset()
+    while True:
+        parser = Blocks(spared)
+        parser.feed(html)
+        parser.close()
+        parser.flush()
+        most = max(parser.held, key=parser.held.get, default=None)
+        if most is None or 2 * parser.held[most] <= parser.prose + sum(parser.held.values()):
+            return parser
+        spared |= {most}
 
 
 def main_text(html: str | None) -> str:
-    parser = Blocks()
-    parser.feed(html or "")
-    parser.close()
-    parser.flush()
+    parser = parse(html or "")
     if not parser.found:
         return ""
     scores = path_scores(parser.found)
