@@ -105,6 +105,11 @@ def pivot_indicators(
     return obs.groupBy(*keys).agg(*aggs)
 
 
+def usable_catalog(catalog: DataFrame | None) -> bool:
+    """Whether there is a catalog with both of the columns that describe a series."""
+    return catalog is not None and {"ID", "Description"} <= set(catalog.columns)
+
+
 def label_table(
     catalog: DataFrame | None,
     series: Sequence[str] = DEFAULT_SERIES,
@@ -113,11 +118,11 @@ def label_table(
     """Series and the label each gets: its catalog description, else its code.
 
     The description comes from the catalog row with the highest ``row_id``
-    whose ``ID`` equals the code exactly. With ``keep_codes`` or no catalog,
-    every label is the code. Only the catalog rows of the requested series
+    whose ``ID`` equals the code exactly. With ``keep_codes``, no catalog or one that
+    lacks a column, every label is the code. Only the catalog rows of the requested series
     (a handful) are ever brought to the driver.
     """
-    if keep_codes or catalog is None:
+    if keep_codes or not usable_catalog(catalog):
         return [(s, s) for s in series]
     order = F.col("row_id") if "row_id" in catalog.columns else F.lit(0)
     # Only the catalog rows of the requested series are read back.
@@ -126,7 +131,7 @@ def label_table(
     for r in rows:
         if r["ID"] not in found or r["_o"] >= found[r["ID"]][0]:
             found[r["ID"]] = (r["_o"], r["Description"])
-    return [(s, found[s][1] if s in found else s) for s in series]
+    return [(s, found.get(s, (None, None))[1] or s) for s in series]
 
 
 def indicator_labels(
@@ -136,7 +141,7 @@ def indicator_labels(
 ) -> list[str]:
     """Column names for the requested series; two series with one name fail."""
     labels = [label for _, label in label_table(catalog, series, keep_codes)]
-    if keep_codes or catalog is None:
+    if keep_codes or not usable_catalog(catalog):
         labels = [coded_name(s) for s in series]
     _check_unique(series, labels)
     return labels
@@ -185,7 +190,7 @@ def indicator_variable_map(
     """
     if keep_codes or catalog is None:
         return _fallback_map(series, DEFAULT_CODE_LABEL)
-    if "ID" not in catalog.columns or "Description" not in catalog.columns:
+    if not usable_catalog(catalog):
         return _fallback_map(series, FAILED_CODE_LABEL, catalog)
     return catalog.where(F.col("ID").isin(*series)).select(
         F.col("ID").alias("WB_Code"), F.col("Description").alias("WB_Description")

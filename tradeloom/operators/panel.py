@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,8 +115,16 @@ def gravity_gaps(panel: DataFrame, gravity: DataFrame) -> DataFrame:
     return pairs.join(keys, "cepii_key", "left_anti").select("key_a", "key_b", "rows")
 
 
-def determined_columns(panel: DataFrame, pair_attributes: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
-    """Panel columns that do not vary by record, by the columns that fix them."""
-    out = {(ROLES[role], "year"): [c for c in panel.columns if c.endswith(f"_{role}")] for role in ROLES}
-    out[tuple(ROLES.values())] = [c for c in pair_attributes if c in panel.columns]
+def determined_columns(indicators: DataFrame | None, gravity: DataFrame | None) -> dict[tuple[str, ...], list[str]]:
+    """Panel columns that do not vary by record, by the columns that fix them.
+
+    They are known by the tables that were attached, not by their names, as a trade
+    record may have columns of its own that end in ``_reporter`` or ``_partner``.
+    """
+    out = {}
+    if indicators is not None:
+        for role, code in ROLES.items():
+            out[(code, "year")] = [c for c in suffix_role(indicators, role).columns if c not in (code, "year")]
+    if gravity is not None:
+        out[tuple(ROLES.values())] = [c for c in gravity.columns if c != "cepii_key"]
     return out

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeloom.functions import nan_to_null, quoted
+from tradeloom.operators.joins import counted_broadcast
 from tradeloom.operators.quantiles import (
     APPROX_ACCURACY,
     QUARTILES,
@@ -225,12 +226,13 @@ def _exact_stats(counts: DataFrame, key: str, names: Sequence[str]) -> DataFrame
     """Exact statistics from counts per value; squares are summed around the mean."""
     keys = [key, "variable"]
     v, n = F.col("value"), F.when(F.col("value").isNotNull(), F.col("_n")).otherwise(0)
-    base = counts.groupBy(*keys).agg(
+    # One row per group and variable: small, so no group's values meet in one task for it.
+    base = counted_broadcast(counts.groupBy(*keys).agg(
         F.sum(n).alias("count"),
         (F.sum(v * n) / F.nullif(F.sum(n), F.lit(0))).alias("mean"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
-    )
+    ))
     apart = counts.where(v.isNotNull()).join(base.select(*keys, "mean"), keys).groupBy(*keys)
     squares = apart.agg(F.sum(F.col("_n") * F.pow(v - F.col("mean"), F.lit(2))).alias("squares"))
     quartiles = ranked_quantiles(counts, keys, "value", QUARTILES, names, weight="_n")

@@ -145,16 +145,20 @@ def parse_payloads(
     return responses.select(*kept, records.alias("records"), reason.alias("reason"))
 
 
-def records_of(parsed: DataFrame, fields: Sequence[tuple[str, str, str]] = RECORD_FIELDS) -> DataFrame:
-    """One row per parsed record, nested fields as flat columns."""
-    exploded = parsed.select("response_id", F.posexplode("records").alias("record_index", "rec"))
+def records_of(
+    parsed: DataFrame,
+    fields: Sequence[tuple[str, str, str]] = RECORD_FIELDS,
+    keep: Sequence[str] = ("response_id",),
+) -> DataFrame:
+    """One row per parsed record, nested fields as flat columns, after the response's ``keep`` columns."""
+    exploded = parsed.select(*keep, F.posexplode("records").alias("record_index", "rec"))
     cols = []
     for name, path, typ in fields:
         c = F.col("rec")
         for part in path[2:].split("."):
             c = c.getField(part)
         cols.append((c if typ == "string" else c.try_cast(typ)).alias(name))
-    return exploded.select("response_id", F.col("record_index").cast("int").alias("record_index"), *cols)
+    return exploded.select(*keep, F.col("record_index").cast("int").alias("record_index"), *cols)
 
 
 def quarantine_of(parsed: DataFrame) -> DataFrame:
@@ -162,7 +166,11 @@ def quarantine_of(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("response_id", "period", "reporterCode", "reason")
 
 
-def flatten_payloads(responses: DataFrame, fields: Sequence[tuple[str, str, str]] = RECORD_FIELDS) -> DataFrame:
+def flatten_payloads(
+    responses: DataFrame,
+    fields: Sequence[tuple[str, str, str]] = RECORD_FIELDS,
+    keep: Sequence[str] = ("response_id",),
+) -> DataFrame:
     """One row per record of each usable response, nested fields as flat columns.
 
     ``response_id`` names the response and ``record_index`` the record's
@@ -170,7 +178,7 @@ def flatten_payloads(responses: DataFrame, fields: Sequence[tuple[str, str, str]
     given. This is a narrow, per-row transformation: parsing and exploding run
     inside the scan stage with no shuffle.
     """
-    return records_of(parse_payloads(responses, ("response_id",), fields), fields)
+    return records_of(parse_payloads(responses, keep, fields), fields, keep)
 
 
 def payload_quarantine(responses: DataFrame) -> DataFrame:
@@ -190,8 +198,8 @@ def conform(df: DataFrame, fields: Sequence[tuple[str, str]] = EXTRACT_FIELDS) -
             e = f"TRY_CAST({q} AS {typ})"
         else:
             e = q
-        if typ == "double":
-            e = f"nanvl({e}, CAST(NULL AS DOUBLE))"
+        if typ in ("double", "float"):
+            e = f"nanvl({e}, CAST(NULL AS {typ}))"
         exprs.append(f"{e} AS {q}")
     return df.selectExpr(*exprs)
 
@@ -205,6 +213,40 @@ def union_extracts(*extracts: DataFrame, fields: Sequence[tuple[str, str]] = EXT
     return out
 
 
+def discovered_fields(
+    extracts: Iterable[DataFrame], known: Sequence[tuple[str, str]] = TRADE_FIELDS
+) -> list[tuple[str, str]]:
+    """The columns that any of the extracts brings: known ones in order, then others by name.
+
+    Known columns keep their declared type. Another column keeps its type where all
+    extracts agree on it; numbers of different types become DOUBLE, all else text.
+    Names are told apart as Spark does, without regard to case.
+    """
+    found: dict[str, tuple[str, set[str]]] = {}
+    for extract in extracts:
+        for name, typ in extract.dtypes:
+            found.setdefault(name.lower(), (name, set()))[1].add(typ)
+    for name, _ in known:
+        found.pop(name.lower(), None)
+
+    def common(types: set[str]) -> str:
+        if len(types) == 1:
+            return next(iter(types))
+        numbers = all(t in ("tinyint", "smallint", "int", "bigint", "float", "double") or t.startswith("decimal") for t in types)
+        return "double" if numbers else "string"
+
+    return [*known, *sorted((name, common(types)) for name, types in found.values())]
+
+
+def merge_extracts(*extracts: DataFrame, known: Sequence[tuple[str, str]] = TRADE_FIELDS) -> DataFrame:
+    """Append extracts whose columns differ, keeping every column that any of them brings.
+
+    Nothing but the schemas is looked at to find the columns. Neither the order of
+    extracts nor that of their columns matters; repeats stay.
+    """
+    return union_extracts(*extracts, fields=discovered_fields(extracts, known))
+
+
 def product_filter(level: str | Sequence[str] | None) -> Column | None:
     """Product selection: ``AG<n>`` keeps codes of n characters; a list keeps those codes."""
     if level is None:

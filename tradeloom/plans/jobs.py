@@ -45,20 +45,26 @@ def _codes(t: TradeTables) -> DataFrame:
     return prepare.prepare_country_codes(t)
 
 
-def _panel(spark: SparkSession, tables_dir: str, options: PanelOptions = STANDARD) -> DataFrame:
+def _panel_parts(spark: SparkSession, tables_dir: str, options: PanelOptions = STANDARD) -> tuple[DataFrame, dict]:
+    """The panel, and its columns that other columns fix."""
     t = _tables(spark, tables_dir)
     codes = _codes(t)
     ind = prepare.prepare_indicators(t, codes, options)
     grav = prepare.prepare_gravity(t, options.gravity_variables)
     sel = prepare.prepare_trade(t, codes, options)
-    return P.build_panel(sel.filtered, ind, grav)
+    return P.build_panel(sel.filtered, ind, grav), P.determined_columns(ind, grav)
 
 
-def _written_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _panel_parts(spark, tables_dir)[0]
+
+
+def _written_panel(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict]:
     """The panel written to shared storage and read back for the aggregations over it."""
     path = f"{run_dir(spark, 'panel')}/panel"
-    _panel(spark, tables_dir).write.parquet(path)
-    return spark.read.parquet(path)
+    panel, determined = _panel_parts(spark, tables_dir)
+    panel.write.parquet(path)
+    return spark.read.schema(panel.schema).parquet(path), determined
 
 
 def _selected(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,8 +365,8 @@ def unique_combos_by_year_approx(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def _stats(spark: SparkSession, tables_dir: str, key: str) -> DataFrame:
-    panel = _written_panel(spark, tables_dir)
-    return R.describe_by(panel, key, determined=P.determined_columns(panel, STANDARD.gravity_variables))
+    panel, determined = _written_panel(spark, tables_dir)
+    return R.describe_by(panel, key, determined=determined)
 
 
 def stats_by_reporter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -381,9 +387,8 @@ def stats_by_year_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stats_by_year_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stats_by_Year widened to one column per variable and statistic."""
-    panel = _written_panel(spark, tables_dir)
+    panel, determined = _written_panel(spark, tables_dir)
     variables = R.numeric_columns(panel)
-    determined = P.determined_columns(panel, STANDARD.gravity_variables)
     return R.stats_wide(R.describe_by(panel, "year", variables, determined=determined), "year", variables)
 
 
@@ -398,8 +403,8 @@ def _sheet_sizes(tables: dict[str, DataFrame]) -> DataFrame:
 def summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cell of the report's nine tables."""
     t = _tables(spark, tables_dir)
-    panel = _written_panel(spark, tables_dir)
-    return report_cells(build_report(panel, t.indicator_catalog, STANDARD.series, pair_attributes=STANDARD.gravity_variables))
+    panel, determined = _written_panel(spark, tables_dir)
+    return report_cells(build_report(panel, t.indicator_catalog, STANDARD.series, determined=determined))
 
 
 # Estimation ------------------------------------------------------------------
@@ -439,14 +444,14 @@ def write_trade(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     sel = prepare.prepare_trade(t, _codes(t), STANDARD)
     out = run_dir(spark, "write_trade")
-    return spark.read.parquet(sinks.write_trade(sel.filtered, out, STANDARD.level_name))
+    return sinks.write_trade(sel.filtered, out, STANDARD.level_name).drop(sinks.YEAR)
 
 
 def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report written one table per sheet; its sheets and row counts read back."""
     t = _tables(spark, tables_dir)
-    panel = _written_panel(spark, tables_dir)
-    tables = build_report(panel, t.indicator_catalog, STANDARD.series, pair_attributes=STANDARD.gravity_variables)
+    panel, determined = _written_panel(spark, tables_dir)
+    tables = build_report(panel, t.indicator_catalog, STANDARD.series, determined=determined)
     paths = sinks.write_report(tables, run_dir(spark, "write_report"))
     return _sheet_sizes({name: spark.read.parquet(path) for name, path in paths.items()})
 
@@ -461,7 +466,7 @@ def run_trade_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole run written to a new folder; each output with its row count read back."""
     out = run_dir(spark, "run_trade_panel")
     run_all(spark, tables_dir, out, STANDARD)
-    names = ["WorldBank_Data", "UNComtrade_AG2_[0-9]*", "UNComtrade_AG2_Merged", "Slice_Coverage", "Payload_Quarantine",
+    names = ["Source_Problems", "WorldBank_Data", "UNComtrade_AG2_[0-9]*", "UNComtrade_AG2_Merged", "Slice_Coverage", "Payload_Quarantine",
              "Unresolved_Reporters", "Merged_Trade_WB_CEPII"]
     written = {n: spark.read.parquet(f"{out}/{n}") for n in names}
     report_dir = f"{out}/Summary_Report"

@@ -22,6 +22,7 @@ class PanelOptions:
     ``trade_filters``: exact-match request filters; ``product_level``: ``AG<n>``
     or a comma-separated code list.
     ``gravity_variables``: pair attributes to attach, or ``"all"``.
+    ``every_column``: keep trade columns that the library doesn't know, instead of dropping them.
     ``merge``: build the panel and report (``False`` stops after the inputs).
     """
 
@@ -33,6 +34,7 @@ class PanelOptions:
     trade_filters: Mapping[str, str] = field(default_factory=lambda: dict(DEFAULT_TRADE_FILTERS))
     product_level: str | Sequence[str] | None = DEFAULT_PRODUCT_LEVEL
     gravity_variables: Sequence[str] | str = DEFAULT_GRAVITY_VARIABLES
+    every_column: bool = False
     merge: bool = True
 
     @property

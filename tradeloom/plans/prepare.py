@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,14 @@ from tradeloom.plans.options import PanelOptions
 
 
 def prepare_country_codes(tables: TradeTables) -> DataFrame:
-    """ISO3 to numeric code: cleaned user mapping, last row wins, built-in codes on top."""
-    return countries.prepare_country_codes(tables.country_codes, tables.code_overrides)
+    """ISO3 to numeric code: cleaned user mapping, last row wins, built-in codes on top.
+
+    A mapping without either code column counts as missing.
+    """
+    user = tables.country_codes
+    if user is not None and not {"ISO3", "CountryCode"} <= set(user.columns):
+        user = None
+    return countries.prepare_country_codes(user, tables.code_overrides)
 
 
 def prepare_gravity(tables: TradeTables, variables=gravity.DEFAULT_GRAVITY_VARIABLES) -> DataFrame | None:
@@ -62,30 +69,46 @@ class TradeSelection:
     reporters: DataFrame
 
 
-def extracts(tables: TradeTables) -> DataFrame:
-    """All landed records plus all records flattened from raw responses."""
-    parts = []
-    if tables.trade_flows is not None:
-        parts.append(tables.trade_flows)
+def extracts(tables: TradeTables, years: Iterable[int] | None = None, every_column: bool = False) -> DataFrame:
+    """Landed records, if asked only those that may be of ``years``, and all records from raw responses.
+
+    With ``every_column`` columns that no one declared are kept, whichever file brings them.
+    """
+    parts = [tables.flows_of(years, every_column)]
     if tables.trade_responses is not None:
-        parts.append(trade.flatten_payloads(tables.trade_responses))
+        parts.append(trade.flatten_payloads(tables.trade_responses).drop("response_id", "record_index"))
+    parts = [p for p in parts if p is not None]
+    if every_column:
+        return trade.merge_extracts(*parts, known=trade.EXTRACT_FIELDS)
     return trade.union_extracts(*parts)
 
 
-def prepare_trade(tables: TradeTables, codes: DataFrame, options: PanelOptions, keep: str | None = None) -> TradeSelection:
+def dated_extracts(tables: TradeTables, years: Iterable[int] | None = None) -> DataFrame:
+    """As :func:`extracts`, records from responses dated by their request as ``fetched_at``."""
+    parts = [tables.flows_of(years)]
+    if tables.trade_responses is not None:
+        parts.append(trade.flatten_payloads(tables.trade_responses, keep=("requested_at",)).withColumnRenamed("requested_at", "fetched_at"))
+    return trade.union_extracts(*[p for p in parts if p is not None])
+
+
+def prepare_trade(
+    tables: TradeTables,
+    codes: DataFrame,
+    options: PanelOptions,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
+) -> TradeSelection:
     """Select and consolidate trade records for the configured request.
 
-    With ``keep``, the selection is written to that path first and everything is
-    derived from it, so the landed records are read once for many outputs.
+    With ``keep``, which writes the selection and gives it back as read, everything is
+    derived from what was written, so the landed records are read once for many outputs.
     """
     resolved = countries.resolve_reporters(codes, options.reporter_list())
     reporter_codes = countries.reporter_code_set(resolved)
     selected = trade.select_trade(
-        extracts(tables), reporter_codes, options.years, options.trade_filters, options.product_level
+        extracts(tables, options.years, options.every_column), reporter_codes, options.years, options.trade_filters, options.product_level
     )
     if keep is not None:
-        selected.write.parquet(keep)
-        selected = selected.sparkSession.read.parquet(keep)
+        selected = keep(selected)
     filtered = trade.filter_partners(selected, options.partner_list())
     years = options.years
     if years is None:

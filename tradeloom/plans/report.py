@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions import quoted
 from tradeloom.operators import indicators, report
-from tradeloom.operators.panel import determined_columns
 
 
 def summary_report(
@@ -18,18 +17,18 @@ def summary_report(
     series: Sequence[str] = indicators.DEFAULT_SERIES,
     keep_codes: bool = False,
     approx: bool = False,
-    pair_attributes: Sequence[str] = (),
+    determined: Mapping[tuple[str, ...], Sequence[str]] | None = None,
 ) -> dict[str, DataFrame]:
     """The report tables by sheet name, omitting those whose columns are absent.
 
     Statistics tables are in long form (one row per key and variable). Each
     table is one grouped aggregation over the panel with map-side combining;
     the panel should be written and re-read so that the tables share it.
-    ``pair_attributes`` names its columns that depend on the country pair alone.
+    ``determined`` names columns that other columns fix, such as a country's indicators
+    by country and year; they are counted once per combination.
     """
     cols = set(panel.columns)
     numeric = report.numeric_columns(panel)
-    determined = determined_columns(panel, pair_attributes)
     out: dict[str, DataFrame] = {}
     if {"year", "reporterISO"} <= cols:
         out["Yearly_Reporters"] = report.yearly_reporters(panel)

@@ -7,25 +7,18 @@ earlier run left, so re-running after a failure gives the same outputs.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.functions import read_whole_int
+from tradeloom.functions import quoted, read_whole_int
 from tradeloom.session import run_dir
+from tradeloom.sources.tables import CSV_OPTIONS, read_csv_table
 
-# CSV options that keep values as they are: no trimming, quotes doubled, empty
-# strings kept distinct from NULL.
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "emptyValue": '""',
-    "nullValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+# The partition column that holds a record's year in outputs and landed copies.
+YEAR = "file_year"
 
 
 def _out(dir_: str, name: str) -> str:
@@ -47,38 +40,78 @@ def write_indicators(indicators: DataFrame, out_dir: str, fmt: str = "parquet")
     return write_table(indicators, _out(out_dir, "WorldBank_Data"), fmt)
 
 
-def write_trade_by_year(trade: DataFrame, out_dir: str, level: str = "AG2", fmt: str = "parquet") -> dict[int, str]:
-    """Write selected records as one output per year, before any partner filter.
+def write_by_year(trade: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Write records once, partitioned by their year, and read them back with it.
 
-    The year is the period read as a whole number; its output is
-    ``UNComtrade_<level>_<year>``. Only years with rows are written, and each
-    replaces its own earlier output. The records are first written once,
-    partitioned by year (a rebalance splits a hot year and packs small ones),
-    so each year's output reads only its own rows. Returns the paths by year.
+    The year is the period read as a whole number. A rebalance splits a hot year
+    over several files and packs small ones, so that no year has a file per task.
     """
-    spark = trade.sparkSession
-    staged = f"{run_dir(spark, 'trade-by-year')}/records"
-    rows = trade.withColumn("file_year", read_whole_int("period")).where("file_year IS NOT NULL")
-    rows.hint("rebalance", "file_year").write.partitionBy("file_year").parquet(staged)
-    back = spark.read.schema(rows.schema).parquet(staged)
-    years = sorted(r["file_year"] for r in back.select("file_year").distinct().collect())
+    rows = trade.withColumn(YEAR, read_whole_int("period")).hint("rebalance", YEAR)
+    writer = rows.write.mode("overwrite").partitionBy(YEAR)
+    if fmt == "csv":
+        writer.options(**CSV_OPTIONS).csv(path)
+        return read_csv_table(trade.sparkSession, path, _ddl(rows))
+    writer.format(fmt).save(path)
+    return trade.sparkSession.read.schema(rows.schema).format(fmt).load(path)
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"{quoted(name)} {typ}" for name, typ in df.dtypes)
+
 
-    def write_year(year: int) -> str:
-        return write_table(back.where(F.col("file_year") == year).drop("file_year"), _out(out_dir, f"UNComtrade_{level}_{year}"), fmt)
+def years_in(by_year: DataFrame) -> list[int]:
+    """The years of records partitioned by year, without unreadable ones."""
+    return sorted(r[YEAR] for r in by_year.select(YEAR).where(f"{YEAR} IS NOT NULL").distinct().collect())
+
+
+def write_years(by_year: DataFrame, paths: Mapping[int, str], fmt: str = "parquet") -> None:
+    """Write each year's records to its own place, reading only that year's partition for it."""
+
+    def write_year(year: int) -> None:
+        write_table(by_year.where(F.col(YEAR) == year).drop(YEAR), paths[year], fmt)
 
     with ThreadPool(8) as pool:
-        return dict(zip(years, pool.map(write_year, years)))
+        pool.map(write_year, paths)
+
+
+def year_paths(out_dir: str, level: str, years: Iterable[int]) -> dict[int, str]:
+    """Where each year's output is: ``UNComtrade_<level>_<year>``."""
+    return {y: _out(out_dir, f"UNComtrade_{level}_{y}") for y in years}
+
+
+def write_trade_by_year(
+    trade: DataFrame, out_dir: str, level: str = "AG2", fmt: str = "parquet"
+) -> dict[int, str]:
+    """Write selected records as one output per year, before any partner filter.
+
+    Only years with rows are written, and each replaces its own earlier output.
+    Records that are partitioned by year already (:func:`write_by_year`) are read
+    from there; others are laid out like that first. Returns the paths by year.
+    """
+    if YEAR not in trade.columns:
+        trade = write_by_year(trade, f"{run_dir(trade.sparkSession, 'trade-by-year')}/records")
+    paths = year_paths(out_dir, level, years_in(trade))
+    write_years(trade, paths, fmt)
+    return paths
 
 
 def read_trade_by_year(spark: SparkSession, paths: Mapping[int, str]) -> DataFrame:
     """The per-year Parquet outputs together, with the year of each as ``file_year``."""
     year = F.regexp_extract("_metadata.file_path", r"_(-?\d+)/[^/]*$", 1).cast("int")
-    return spark.read.parquet(*paths.values()).withColumn("file_year", year)
+    return spark.read.parquet(*paths.values()).withColumn(YEAR, year)
 
 
-def write_trade(trade: DataFrame, out_dir: str, level: str = "AG2", fmt: str = "parquet") -> str:
-    """Write all selected records, after the partner filter, as ``UNComtrade_<level>_Merged``."""
-    return write_table(trade, _out(out_dir, f"UNComtrade_{level}_Merged"), fmt)
+def merged_path(out_dir: str, level: str) -> str:
+    return _out(out_dir, f"UNComtrade_{level}_Merged")
+
+
+def write_trade(trade: DataFrame, out_dir: str, level: str = "AG2", fmt: str = "parquet") -> DataFrame:
+    """Write all selected records, after the partner filter, as ``UNComtrade_<level>_Merged``.
+
+    The output is partitioned by year, so one year can be replaced or read without the
+    others. Returns it read back, the year of each record as ``file_year``.
+    """
+    return write_by_year(trade.drop(YEAR), merged_path(out_dir, level), fmt)
 
 
 def write_panel(panel: DataFrame, out_dir: str, fmt: str = "parquet") -> str:

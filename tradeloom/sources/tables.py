@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.operators.gravity import null_text_tokens
+from tradeloom.sources.files import path_exists
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -28,9 +27,7 @@ TABLE_SCHEMAS = {
     ),
     "trade_responses": "response_id bigint, period string, reporterCode string, requested_at timestamp_ntz, payload string",
     "indicator_obs": "economy string, time string, series string, value double",
-    "country_codes": "row_id bigint, ISO3 string, CountryCode string, CountryName string",
     "code_overrides": "ISO3 string, CountryCode string",
-    "indicator_catalog": "row_id bigint, ID string, Description string, Topic string",
 }
 
 
@@ -42,15 +39,34 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def has_table(spark: SparkSession, tables_dir: str, name: str) -> bool:
-    """Whether an optional table is present (local or Hadoop file systems)."""
-    path = table_path(tables_dir, name)
-    if "://" not in path:
-        return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+def find_table(spark: SparkSession, tables_dir: str, name: str) -> str | None:
+    """Where an optional table is: ``<name>.parquet``, else ``<name>.csv``, else nowhere."""
+    paths = [table_path(tables_dir, name), f"{tables_dir.rstrip('/')}/{name}.csv"]
+    return next((p for p in paths if path_exists(spark, p)), None)
+
+
+# Stands for NULL while a CSV file is read, as an empty text is a value of its own.
+_CSV_NULL = "\x00"
+
+# How CSV files are written and read: UTF-8, a header, text in double quotes where it
+# needs them, quotes doubled, nothing between the commas for NULL, no value trimmed.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A CSV file or a folder of them, read with the given columns, text exactly as written.
+
+    Fields may hold line breaks, so a file is read by one task: large tables should lie in
+    many files, as Spark writes them. Columns are matched by the order of the header.
+    """
+    options = {**CSV_OPTIONS, "multiLine": "true", "nullValue": _CSV_NULL, "emptyValue": "", "mode": "FAILFAST"}
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 def _text_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
@@ -82,12 +98,11 @@ def _text_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> Data
     return df.select(order.alias("row_id"), *[F.col(f"`{c}`") for c in df.columns])
 
 
-def read_text_table(spark: SparkSession, path: str, schema: str | None = None, line_breaks: bool = False) -> DataFrame:
+def read_text_table(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """Read a table whose fields are text, from Parquet or a ``.csv`` file or folder."""
-    if path.endswith(".csv") or path.rstrip("/").endswith("_csv"):
+    if path.rstrip("/").endswith((".csv", "_csv")):
         return _text_csv(spark, path, line_breaks)
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+    return spark.read.parquet(path)
 
 
 def read_gravity(spark: SparkSession, path: str) -> DataFrame:
@@ -101,13 +116,19 @@ def read_gravity(spark: SparkSession, path: str) -> DataFrame:
     return null_text_tokens(raw.select(*cols))
 
 
+def _text_columns(raw: DataFrame, *names: str) -> DataFrame:
+    """``row_id`` and those of the named columns that the source has, as text.
+
+    A column that is missing stays missing: whoever uses the table must see that it is broken.
+    """
+    return raw.select("row_id", *[F.col(c).cast("string").alias(c) for c in names if c in raw.columns])
+
+
 def read_country_codes(spark: SparkSession, path: str) -> DataFrame:
     """The user's ISO3 to numeric-code mapping as text, exactly as stored, in file order."""
-    raw = read_text_table(spark, path, TABLE_SCHEMAS["country_codes"], line_breaks=True)
-    return raw.select("row_id", F.col("ISO3").cast("string"), F.col("CountryCode").cast("string"))
+    return _text_columns(read_text_table(spark, path, line_breaks=True), "ISO3", "CountryCode")
 
 
 def read_indicator_catalog(spark: SparkSession, path: str) -> DataFrame:
     """The indicator series list (``ID``, ``Description``) as stored, in file order."""
-    raw = read_text_table(spark, path, TABLE_SCHEMAS["indicator_catalog"], line_breaks=True)
-    return raw.select("row_id", F.col("ID").cast("string"), F.col("Description").cast("string"))
+    return _text_columns(read_text_table(spark, path, line_breaks=True), "ID", "Description")
