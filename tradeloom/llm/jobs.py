@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.llm import bpe, html_text, language, lm, mixing, neighbours, quality, sharding, simhash, warc
+from tradeloom.llm import alignment, bpe, html_text, language, lines, lm, mixing, neighbours, phrases, quality, sharding, simhash, warc
 from tradeloom.session import run_dir
 
 
@@ -97,3 +97,21 @@ def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = in_fold("doc_id", 5, 1)
     found = lm.score_texts(docs, F.col("doc_id").isNotNull() & ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def drop_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that it shares with many, as a digest."""
+    found = lines.drop_shared_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, tables_dir, "documents").select("text", "lang"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.align(table(spark, tables_dir, "documents").select("doc_id", "text"), *files)
