@@ -51,9 +51,9 @@ def plain(rows):
 def test_equals_a_plain_version(spark, monkeypatch):
     rng = random.Random(3)
     # Made-up texts of many scripts with every kind of white space and names of special tokens.
-    parts = ["The", "unbelievable", "Straße", "日本語", "naïve", "1234567", "it's", "<|endoftext|>", "</s>", "<0x41>", "🙂", "...", "\n", "\n\n", "\t", " ", "▁", "aaaaaaaaaa", "\x00"]
+    parts = ["The", "unbelievable", "Straße", "日本語", "naïve", "1234567", "it's", "<|endoftext|>", "</s>", "<0x41>", "🙂", "...", "\n", "\n\n", "\t", "\u00a0", "aaaaaaaaaa", "\x00"]
     rows = [(i, rng.choice(["", "", " "]) + "".join(rng.choice(parts) + rng.choice(["", " ", " ", " ", " ", "  ", "\n"] if i % 2 else [" "]) for _ in range(rng.randint(1, 30))).rstrip(" " if i % 3 else "")) for i in range(120)]
-    rows += [(200, None), (201, ""), (202, " "), (203, "x"), (None, "The end"), (3, rows[3][1]), (204, "The\r\n end﻿"), (205, "word " * 3000 + "end")]
+    rows += [(200, None), (201, ""), (202, " "), (203, "x"), (None, "The end"), (3, rows[3][1]), (204, "The\r\n end﻿"), (205, "word " * 3000 + "end"), (206, "a▁b")]
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, pair int").repartition(3)
     want = plain(rows)
     for frequent in (300_000, 20):

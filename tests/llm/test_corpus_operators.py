@@ -110,7 +110,9 @@ def test_components_of_a_chain_and_a_star(spark):
     assert components.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def test_encoding_equals_the_tokenizer(docs):
+@pytest.mark.parametrize("frequent", [200_000, 50])
+def test_encoding_equals_the_tokenizer(docs, monkeypatch, frequent):
+    monkeypatch.setattr(bpe, "FREQUENT", frequent)
     with open(TOKENIZER, encoding="utf-8") as f:
         tokenizer = bpe.load(f.read())
     rows = docs.toPandas()
@@ -120,6 +122,8 @@ def test_encoding_equals_the_tokenizer(docs):
         want.append((str(doc_id), len(ids), *(sha256(x.encode()).hexdigest() for x in (" ".join(map(str, ids)), tokenizer.decode(ids, skip_special_tokens=False)))))
     found = bpe.encode_and_decode(docs, TOKENIZER).toPandas()
     assert sorted(want) == sorted((str(r.doc_id), r.n_tokens, r.ids_sha256, r.decoded_sha256) for r in found.itertuples())
+    ids = [sha256(" ".join(map(str, r.ids)).encode()).hexdigest() for r in bpe.encode(docs, TOKENIZER).collect()]
+    assert sorted(ids) == sorted(w[2] for w in want)
     assert bpe.encode(docs.limit(0), TOKENIZER).count() == 0
 
 

@@ -1,9 +1,11 @@
 """Byte-pair encoding and decoding through a table of distinct words.
 
-Spark splits whole texts at white space and gathers the distinct words; each is encoded
-once by its shard, and its token ids are joined back to every place where it stands.
-No merge crosses white space, so this gives exactly the ids of encoding the whole text.
-Ids are decoded by a join with the vocabulary's pieces, which is fixed and small.
+Spark splits whole texts at white space and counts the distinct words. Those with a share of all
+words that only so many can have form a table, in which each is encoded once; every task gets the
+table and puts the ids in the places of the words. A rarer word stands in few places, and is encoded
+there, once for a slice of documents: that costs less than sending it to a table and back. No merge
+crosses white space, so this gives exactly the ids of encoding the whole text. Ids are decoded by
+their places in the list of pieces, which is fixed and small.
 
 Defined results: a null text is an empty one, without tokens; special tokens in a text
 are encoded as the tokenizer does; repeated rows and ids are all returned.
@@ -12,16 +14,24 @@ are encoded as the tokenizer does; repeated rows and ids are all returned.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import sha256
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tradeloom.llm.blocks import blocks, pack, pack_words, place_words, unpack, unpack_words
+from tradeloom.llm.phrases import slices
+from tradeloom.llm.stored import stored
+
+#: Texts are taken in slices of about so many characters.
+SLICE_CHARS = 2_000_000
+
+#: A word with more than the number of all words divided by this is in the table; there are fewer than this many.
+FREQUENT = 200_000
 
 
 def load(definition: str) -> Tokenizer:
@@ -33,90 +43,108 @@ def load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def split_words(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "replace").split()
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """The words of each text; ends of white space may give empty ones, which have no tokens."""
+    return pc.split_pattern_regex(pc.fill_null(texts, ""), "[ \\t\\n\\x0b\\x0c\\r]+")
+
+
+def encode_words(words: pa.Array, tokenizer: Tokenizer, at_once: int = 5_000) -> pa.ListArray:
+    parts = [pa.array([], pa.list_(pa.int32()))]
+    for i in range(0, len(words), at_once):
+        found = tokenizer.encode_batch_fast(words[i : i + at_once].to_pylist(), add_special_tokens=False)
+        parts.append(pa.array([e.ids for e in found], pa.list_(pa.int32())))
+    return pa.concat_arrays(parts)
+
+
+def frequent_words(docs: DataFrame, definition: str) -> pa.Table:
+    """The table of frequent words (word, ids)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, SLICE_CHARS):
+            found = pc.value_counts(split_words(part["text"]).flatten())
+            yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "n"])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = load(definition)
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch["word"], encode_words(batch["word"], tokenizer)], ["word", "ids"])
+
+    words = stored(docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
+    least = (words.agg(F.sum("n")).first()[0] or 0) / FREQUENT
+    return words.where(F.col("n") > least).select("word").mapInArrow(encode, "word string, ids array<int>").toArrow().combine_chunks()
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, output: str, columns: str) -> DataFrame:
+def joined(lists: pa.ListArray, table: pa.Array, sign: str) -> pa.Array:
+    """Each list's entries looked up in ``table`` and joined by ``sign``."""
+    return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, table.take(lists.values)), sign)
+
+
+def encode_documents(docs: DataFrame, tokenizer_file: str, columns: str, describe: Callable[[Tokenizer], Callable]) -> DataFrame:
     """Encodes every document of ``docs`` (doc_id, text).
 
-    ``output`` is ``ids`` for the ids themselves, or ``digest`` for their number and
-    the digests of the ids and of the decoded text; ``columns`` names the schema.
+    ``describe`` takes a task's tokenizer and returns what turns the ids of distinct words, the
+    word in every place and each document's first place into ``columns``.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = docs.schema["doc_id"].dataType
-
-    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block, rows in blocks(batches):
-            words, starts, _ = place_words([split_words(x) for x in rows["text"]], shards)
-            parcels = [pack_words(words[a:b]) for a, b in zip(starts, starts[1:], strict=False)]
-            yield pd.DataFrame({"shard": np.arange(shards), "block": block, "words": parcels})
-
-    def encode(parcels: pd.DataFrame) -> pd.DataFrame:
-        asked = [unpack_words(x) for x in parcels["words"]]
-        distinct = sorted(set().union(*asked))
-        tokenizer, ids = load(definition), {}
-        for i in range(0, len(distinct), 5_000):
-            part = distinct[i : i + 5_000]
-            found = tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            ids.update(zip(part, [e.ids for e in found], strict=True))
-        answers = [[ids[w] for w in words] for words in asked]
-        lengths = [pack(np.fromiter(map(len, x), np.int64, len(x))) for x in answers]
-        flat = [pack(np.fromiter((i for ids in x for i in ids), np.int64)) for x in answers]
-        return pd.DataFrame({"shard": parcels["shard"], "block": parcels["block"], "lengths": lengths, "ids": flat})
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block, rows in blocks(batches):
-            texts = [split_words(x) for x in rows["text"]]
-            _, _, places = place_words(texts, shards)
-            yield pd.DataFrame({"block": [block], "doc_ids": [rows["doc_id"].tolist()], "counts": [pack(np.fromiter(map(len, texts), np.int64, len(texts)))], "places": [pack(places)]})
-
-    def join_back(placed: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        answers = answers.sort_values("shard")
-        lengths = np.concatenate([unpack(x) for x in answers["lengths"]])
-        ids = np.concatenate([unpack(x) for x in answers["ids"]])
-        block = placed.iloc[0]
-        places, ends = unpack(block["places"]), np.cumsum(unpack(block["counts"]))
-        if len(places) and places.max() >= len(lengths):
-            raise RuntimeError("the documents have changed while they were encoded")
-        bounds = np.r_[0, np.cumsum(lengths)].tolist()
-        texts = np.split(places, ends[:-1])
-        if output == "ids":
-            ids = ids.tolist()
-            found = [[i for w in t.tolist() for i in ids[bounds[w] : bounds[w + 1]]] for t in texts]
-            return pd.DataFrame({"doc_id": block["doc_ids"], "ids": found})
-        pieces = load(definition).get_vocab(with_added_tokens=True)
-        piece_of = np.empty(max(pieces.values()) + 1, object)
-        piece_of[list(pieces.values())] = list(pieces)
-        filled = lengths > 0
-        texts_filled = [t[filled[t]].tolist() for t in texts]
-
-        def digests(tokens: list[str]) -> list[str]:
-            """Of each text's tokens joined by spaces, made from each distinct word's own."""
-            spelled = [" ".join(tokens[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
-            return [sha256(" ".join([spelled[w] for w in t]).encode()).hexdigest() for t in texts_filled]
-
-        return pd.DataFrame({
-            "doc_id": block["doc_ids"],
-            "n_tokens": [int(lengths[t].sum()) for t in texts],
-            "ids_sha256": digests([str(i) for i in ids.tolist()]),
-            "decoded_sha256": digests(piece_of[ids].tolist()),
-        })
-
-    texts = docs.select(F.col("doc_id").cast("string"), "text")
-    answers = texts.mapInPandas(ask, "shard int, block long, words binary").groupBy("shard").applyInPandas(encode, "shard int, block long, lengths binary, ids binary")
-    placed = texts.mapInPandas(place, "block long, doc_ids array<string>, counts binary, places binary")
-    found = placed.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(join_back, f"doc_id string, {columns}")
+    table, key = frequent_words(docs, definition), docs.schema["doc_id"].dataType
+    known = docs.sparkSession.sparkContext.broadcast(tuple(pa.concat_arrays([*table[c].chunks, pa.array([], table.schema.field(c).type)]) for c in ("word", "ids")))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = load(definition)
+        describe_words = describe(tokenizer)
+        words, ids = known.value
+        ids = ids.cast(pa.list_(pa.int32()))
+        for part in slices(batches, SLICE_CHARS):
+            lists = split_words(part["text"])
+            flat = lists.flatten().dictionary_encode()
+            place = pc.index_in(flat.dictionary, value_set=words)
+            new = pc.is_null(place)
+            here = pa.concat_arrays([ids, encode_words(flat.dictionary.filter(new), tokenizer)])
+            at = place.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            at[new.to_numpy(zero_copy_only=False)] = np.arange(len(ids), len(here))
+            found = describe_words(here.take(pa.array(at)), flat.indices, lists.offsets)
+            yield pa.RecordBatch.from_arrays([part["doc_id"], *found.values()], ["doc_id", *found])
+
+    found = docs.select(F.col("doc_id").cast("string"), "text").mapInArrow(encode, f"doc_id string, {columns}")
     return found.withColumn("doc_id", F.col("doc_id").cast(key))
 
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """doc_id and the token ids of every document."""
-    return encode_documents(docs, tokenizer_file, "ids", "ids array<int>")
+
+    def describe(_: Tokenizer) -> Callable:
+        def ids_of(ids: pa.ListArray, words: pa.Array, starts: pa.Array) -> dict[str, pa.Array]:
+            each = ids.take(words)
+            return {"ids": pa.ListArray.from_arrays(each.offsets.take(starts), each.values)}
+
+        return ids_of
+
+    return encode_documents(docs, tokenizer_file, "ids array<int>", describe)
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """doc_id, n_tokens and SHA-256 digests of the ids and of the decoded text."""
-    return encode_documents(docs, tokenizer_file, "digest", "n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+    def describe(tokenizer: Tokenizer) -> Callable:
+        pieces = tokenizer.get_vocab(with_added_tokens=True)
+        spelled = [""] * (max(pieces.values()) + 1)
+        for piece, i in pieces.items():
+            spelled[i] = piece
+        tables = {"ids_sha256": pa.array([str(i) for i in range(len(spelled))]), "decoded_sha256": pa.array(spelled)}
+
+        def digests(ids: pa.ListArray, words: pa.Array, starts: pa.Array) -> dict[str, pa.Array]:
+            """Of each text's tokens joined by spaces, made from each distinct word's own."""
+            n = pc.list_value_length(ids).take(words).to_numpy(zero_copy_only=False)
+            filled = words.filter(pa.array(n > 0))
+            ends, first = np.r_[0, np.cumsum(n)], starts.to_numpy()
+            of_filled = pa.array(np.r_[0, np.cumsum(n > 0)][first].astype(np.int32))
+            out = {"n_tokens": pa.array(np.diff(ends[first]).astype(np.int64))}
+            for name, table in tables.items():
+                texts = pc.binary_join(pa.ListArray.from_arrays(of_filled, joined(ids, table, " ").take(filled)), " ")
+                out[name] = pa.array([sha256(t.as_buffer()).hexdigest() for t in texts])
+            return out
+
+        return digests
+
+    return encode_documents(docs, tokenizer_file, "n_tokens long, ids_sha256 string, decoded_sha256 string", describe)
