@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, drop near-copies, mix sources, encode.
 
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame, which is written to
-shared storage and read again as the next stage's documents, so a lost executor or a
-restart costs one stage at most.
+shared storage and read again as the next stage's documents, so a lost executor costs one
+stage at most. A new run starts from the documents.
 """
 
 from __future__ import annotations
