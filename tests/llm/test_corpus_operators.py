@@ -4,6 +4,7 @@ import itertools
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 
@@ -137,6 +138,16 @@ def test_main_text_of_pages():
     assert html_text.main_text(None) == html_text.main_text("<p>") == ""
 
 
+def test_deeply_nested_pages_take_little_memory():
+    # Made-up pages of nothing but nested elements, with some text in each.
+    tracemalloc.start()
+    for opening in ("<div>a, b", "<div class='sidebar'>a, b"):
+        text = html_text.main_text("<p>Hello, world. This is the text, for once.</p>" + opening * 50_000)
+        assert "Hello" in text
+    assert tracemalloc.get_traced_memory()[1] < 60e6
+    tracemalloc.stop()
+
+
 def test_main_text_of_other_layouts():
     # Made-up pages whose wrappers and headers carry names of page furniture.
     prose = "<p>A long paragraph, with words, of the article. It goes on, and on.</p>"
@@ -176,6 +187,7 @@ def test_language_by_compression(spark, docs):
     assert len(found) == 20 and all(r.lang == r.found.lang and 0 < r.found.margin <= 1 for r in found)
     odd = docs.where("doc_id in (201, 202, 203)").select(language.language(F.col("text"), model).alias("found"))
     assert {(r.found.lang, r.found.margin) for r in odd.collect()} == {("und", 0.0)}
+    assert {model.classify(t)[0] for t in ("½", "x²"[1:], "Ⅷ 12_", "٣")} == {"und"} and model.classify("x²")[0] != "und"
     assert language.keep_identified(docs).columns == docs.columns
     assert language.keep_identified(docs.limit(0)).count() == 0
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
@@ -238,3 +250,10 @@ def test_archive_round_trip(spark, scratch):
     got = sorted((r.page_id or 0, bytes(r.payload).decode(), r.kind) for r in records.withColumn("kind", warc.field("WARC-Type")).collect())
     assert got == [(0, "x", "response"), (1, "<p>é", "revisit"), (2, "<p>é", "response"), (2, "<p>é", "response"), (3, "", "revisit"), (4, "", "response")]
     assert bytes(records.where("page_id = 1").first().whole).startswith(b"WARC/1.1\r\nWARC-Type: revisit\r\n")
+    for r in records.collect():
+        # Lengths in both heads are those of what follows them.
+        head, rest = bytes(r.whole).split(b"\r\n\r\n", 1)
+        assert int(head.split(b"\r\nContent-Length: ")[1]) == len(rest) - 4 and rest.endswith(b"\r\n\r\n")
+        http, body = rest[:-4].split(b"\r\n\r\n", 1)
+        assert body == (b"" if b"Type: revisit" in head else bytes(r.payload)) and (b"WARC-Profile" in head) == (b"Type: revisit" in head)
+        assert int(http.split(b"Content-Length: ")[1]) == len(r.payload)

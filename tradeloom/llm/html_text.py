@@ -48,6 +48,22 @@ FLOW = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "ul", "ol", "li", "dl", "dt", "
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 LEAST_SHARE = 0.2
+#: How many elements with layout names can lie around the article without being dropped.
+WRAPPERS = 8
+
+
+class Paths:
+    """The tag paths of a page as a tree, so that each takes one entry however deep it is."""
+
+    def __init__(self) -> None:
+        self.above, self.tags, self.known = [0], [""], {}
+
+    def below(self, path: int, tag: str) -> int:
+        if (path, tag) not in self.known:
+            self.known[path, tag] = len(self.tags)
+            self.above.append(path)
+            self.tags.append(tag)
+        return self.known[path, tag]
 
 
 def other_parts(names: str) -> set[str]:
@@ -70,23 +86,27 @@ class Blocks(HTMLParser):
     def __init__(self, spared: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[str] = []
+        self.paths, self.path = Paths(), [0]
+        self.times_open: dict[str, int] = defaultdict(int)
         self.dropped_from: int | None = None
         self.text: list[str] = []
-        self.found: list[tuple[tuple[str, ...], str]] = []
+        self.found: list[tuple[int, str]] = []
         self.spared, self.number, self.prose = spared, 0, 0
         self.held: dict[int, int] = {}
         self.holder: int | None = None
 
     def flush(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.found.append((tuple(x for x in self.open if x not in INLINE), text))
+            self.found.append((self.path[-1], text))
         self.text = []
 
     def shut(self, depth: int) -> None:
         """Ends all elements from this depth on."""
         if any(x not in INLINE for x in self.open[depth:]):
             self.flush()
-        del self.open[depth:]
+        for tag in self.open[depth:]:
+            self.times_open[tag] -= 1
+        del self.open[depth:], self.path[depth + 1 :]
         if self.dropped_from is not None and self.dropped_from >= depth:
             self.dropped_from = self.holder = None
 
@@ -109,9 +129,11 @@ class Blocks(HTMLParser):
         if self.dropped_from is None and self.drops(tag, attrs):
             self.dropped_from = len(self.open)
         self.open.append(tag)
+        self.times_open[tag] += 1
+        self.path.append(self.path[-1] if tag in INLINE else self.paths.below(self.path[-1], tag))
 
     def drops(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in DROPPED or (tag == "header" and not {"article", "main"} & set(self.open)):
+        if tag in DROPPED or (tag == "header" and not self.times_open["article"] and not self.times_open["main"]):
             return True
         if tag in CONTENT:
             return False
@@ -125,7 +147,7 @@ class Blocks(HTMLParser):
         return bool(parts)
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, -1, -1):
+        for depth in range(len(self.open) - 1, -1, -1) if self.times_open[tag] else ():
             if self.open[depth] == tag:
                 self.shut(depth)
                 break
@@ -135,11 +157,11 @@ class Blocks(HTMLParser):
             self.text.append(data)
             if PUNCTUATION.search(data):
                 self.prose += len(data)
-        elif self.holder is not None and PUNCTUATION.search(data) and not DROPPED & set(self.open):
+        elif self.holder is not None and PUNCTUATION.search(data) and not any(self.times_open[x] for x in DROPPED):
             self.held[self.holder] = self.held.get(self.holder, 0) + len(data)
 
 
-def path_scores(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
+def path_scores(blocks: list[tuple[int, str]], paths: Paths) -> dict[int, float]:
     """Length and punctuation per block of each path, smoothed over the elements around it."""
     count, chars, marks = defaultdict(int), defaultdict(int), defaultdict(int)
     for path, text in blocks:
@@ -147,38 +169,50 @@ def path_scores(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ..
         chars[path] += len(text)
         marks[path] += len(PUNCTUATION.findall(text))
     fused = {p: chars[p] / count[p] * (1 + marks[p] / count[p]) for p in count}
-    total, weight = defaultdict(float), defaultdict(int)
+    size = len(paths.tags)
+    total, weight = [0.0] * size, [0] * size
     for path, value in fused.items():
-        for depth in range(len(path) + 1):
-            total[path[:depth]] += value * chars[path]
-            weight[path[:depth]] += chars[path]
-    around = {p: [p[:d] for d in range(1, len(p) + 1) if p[d - 1] not in ("html", "body")] or [p] for p in fused}
-    shares = {p: [total[a] / weight[a] for a in above] for p, above in around.items()}
-    loose = [p for p in fused if set(p) <= FLOW | {"html", "body"}]
-    for path in loose:
-        shares[path].append(sum(fused[p] * chars[p] for p in loose) / sum(chars[p] for p in loose))
-    return {p: sum(x) / len(x) for p, x in shares.items()}
+        total[path], weight[path] = value * chars[path], chars[path]
+    # A path is numbered after the one above it: totals go up, then their averages come down.
+    for path in range(size - 1, 0, -1):
+        total[paths.above[path]] += total[path]
+        weight[paths.above[path]] += weight[path]
+    shares, around, flowing = [0.0] * size, [0] * size, [True] * size
+    for path in range(1, size):
+        above, tag = paths.above[path], paths.tags[path]
+        page = tag in ("html", "body")
+        shares[path] = shares[above] + (0.0 if page or not weight[path] else total[path] / weight[path])
+        around[path] = around[above] + (not page)
+        flowing[path] = flowing[above] and (page or tag in FLOW)
+    loose = [p for p in fused if flowing[p]]
+    together = sum(fused[p] * chars[p] for p in loose) / sum(chars[p] for p in loose) if loose else 0.0
+    scores = {}
+    for path in fused:
+        near, n = (shares[path], around[path]) if around[path] else (total[path] / weight[path], 1)
+        scores[path] = (near + together) / (n + 1) if flowing[path] else near / n
+    return scores
 
 
 def parse(html: str) -> Blocks:
     """The page's blocks; an element with most of the prose is not dropped for a layout name."""
     spared: frozenset[int] = frozenset()
-    while True:
+    for wrappers in range(WRAPPERS + 1):
         parser = Blocks(spared)
         parser.feed(html)
         parser.close()
         parser.flush()
         most = max(parser.held, key=parser.held.get, default=None)
-        if most is None or 2 * parser.held[most] <= parser.prose + sum(parser.held.values()):
-            return parser
+        if most is None or 2 * parser.held[most] <= parser.prose + sum(parser.held.values()) or wrappers == WRAPPERS:
+            break
         spared |= {most}
+    return parser
 
 
 def main_text(html: str | None) -> str:
     parser = parse(html or "")
     if not parser.found:
         return ""
-    scores = path_scores(parser.found)
+    scores = path_scores(parser.found, parser.paths)
     usual = sum(scores[p] * len(t) for p, t in parser.found) / sum(len(t) for _, t in parser.found)
     return " ".join(t for p, t in parser.found if scores[p] >= LEAST_SHARE * usual)
 

@@ -16,6 +16,7 @@ text whole.
 from __future__ import annotations
 
 import re
+import sys
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -28,7 +29,9 @@ from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField,
 UNDETERMINED = "und"
 #: Bytes compressed at a time: few, so that the dictionary counts for more than the piece's own history.
 PIECE = 4096
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: Signs that count as word characters without being letters: digits, fractions, powers, numerals.
+NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
+NOT_LETTERS = re.compile(rf"[\W_{NUMBERS}]+")
 RESULT = StructType([StructField("lang", StringType()), StructField("margin", DoubleType())])
 
 

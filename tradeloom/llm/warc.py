@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from tradeloom.llm.stored import stored
+
 
 def base32_sha1(payload: Column) -> Column:
     """Upper-case base32 of the SHA-1: every five hexadecimal digits are four of base 32."""
@@ -30,6 +32,10 @@ def base32_sha1(payload: Column) -> Column:
     return F.translate(F.upper(F.concat(*parts)), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+#: Says of a revisit that its payload is the same, byte by byte.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+
 def record_id(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))
 
@@ -43,13 +49,15 @@ def write_archive(pages: DataFrame, path: str, captured: datetime | None = None)
 
     payload = F.coalesce(pages["html"], F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", F.unhex(F.sha2(payload, 256)).alias("digest"), payload.alias("payload"))
-    stored = rows.select("digest", pack("payload").alias("packed")).dropDuplicates(["digest"])
-    stored.write.option("compression", "uncompressed").parquet(f"{path}/payloads")
+    once = rows.select("digest", pack("payload").alias("packed")).dropDuplicates(["digest"])
+    once.write.option("compression", "uncompressed").parquet(f"{path}/payloads")
 
     heads = rows.select("page_id", "url", "digest", F.octet_length("payload").alias("bytes"), base32_sha1(F.col("payload")).alias("sha1"))
-    latest = heads.groupBy("digest").agg(F.max("page_id").alias("latest"))
+    # Read from files, so that a payload shared by very many pages can be split over tasks.
+    latest = stored(heads.groupBy("digest").agg(F.max("page_id").alias("latest")), "latest-records")
     first = F.col("page_id").eqNullSafe(F.col("latest"))
     date = (captured or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
+    http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("bytes"), F.lit("\r\n\r\n"))
     lines = [
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(first, "response").otherwise("revisit")),
@@ -58,10 +66,11 @@ def write_archive(pages: DataFrame, path: str, captured: datetime | None = None)
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]+", " ")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("sha1")),
         F.when(~first, F.concat(F.lit("WARC-Refers-To: "), record_id(F.col("latest")))),
-        F.lit("Content-Type: text/html; charset=utf-8"),
-        F.concat(F.lit("Content-Length: "), F.col("bytes")),
+        F.when(~first, F.lit(f"WARC-Profile: {SAME_PAYLOAD}")),
+        F.lit("Content-Type: application/http; msgtype=response"),
+        F.concat(F.lit("Content-Length: "), F.octet_length(http) + F.when(first, F.col("bytes")).otherwise(0)),
     ]
-    header = F.concat(F.concat_ws("\r\n", *lines), F.lit("\r\n\r\n"))
+    header = F.concat(F.concat_ws("\r\n", *lines), F.lit("\r\n\r\n"), http)
     heads.join(latest, "digest").select("page_id", "digest", header.alias("header")).write.parquet(f"{path}/records")
 
 
@@ -85,5 +94,6 @@ def field(name: str) -> Column:
 
 
 def record_bytes() -> Column:
-    """A record as it stands in a WARC file, from header and payload."""
-    return F.concat(F.col("header").cast("binary"), F.col("payload"), F.lit("\r\n\r\n").cast("binary"))
+    """A record as it stands in a WARC file, from header and payload; a revisit holds no payload."""
+    payload = F.when(field("WARC-Type") == "response", F.col("payload")).otherwise(F.lit(b""))
+    return F.concat(F.col("header").cast("binary"), payload, F.lit("\r\n\r\n").cast("binary"))
