@@ -16,7 +16,6 @@ text whole.
 from __future__ import annotations
 
 import re
-import sys
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -29,15 +28,14 @@ from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField,
 UNDETERMINED = "und"
 #: Bytes compressed at a time: few, so that the dictionary counts for more than the piece's own history.
 PIECE = 4096
-#: Signs that count as word characters without being letters: digits, fractions, powers, numerals.
-NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
-NOT_LETTERS = re.compile(rf"[\W_{NUMBERS}]+")
+NOT_LETTERS = re.compile(r"[\W\d_]+")
 RESULT = StructType([StructField("lang", StringType()), StructField("margin", DoubleType())])
 
 
 def letters(text: str | None) -> bytes:
-    """Lower-case words of letters, one space between them."""
-    return NOT_LETTERS.sub(" ", (text or "").lower()).strip().encode("utf-8", "replace")
+    """Lower-case words of letters, one space between them; nothing if there are only fractions, powers and the like."""
+    words = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    return words.encode("utf-8", "replace") if any(map(str.isalpha, words)) else b""
 
 
 @dataclass
