@@ -4,6 +4,7 @@ import itertools
 import math
 import os
 import random
+import re
 import tracemalloc
 from collections import Counter
 from hashlib import sha256
@@ -12,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tradeloom.llm import bpe, components, html_text, language, lm, mixing, neighbours, quality, sharding, simhash, warc
+from tradeloom.llm import bpe, components, frequent, html_text, language, lm, mixing, neighbours, quality, sharding, simhash, warc
 
 DOCS = "doc_id long, text string, lang string, source string, size string, place int"
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -104,6 +105,15 @@ def test_hot_nodes_are_split_without_losing_links(spark, monkeypatch):
     assert groups.count() == 64 and groups.select("group").distinct().count() == 1
 
 
+@pytest.mark.parametrize("most", [10_000, 2])
+def test_rows_of_a_frequent_key_all_find_their_entry(spark, monkeypatch, most):
+    monkeypatch.setattr(frequent, "FREQUENT", most)
+    rows = spark.createDataFrame([(i % 9 if i % 3 else 1, i) for i in range(90)] + [(None, -1), (50, -2)], "k long, i long")
+    table = rows.where("k < 50").groupBy("k").agg(F.min("i").alias("first"), F.count("*").alias("n"))
+    found = frequent.join_counted(rows, table, "k").toPandas()
+    assert sorted(found["i"]) == list(range(90)) and (found["first"] == found.groupby("k")["i"].transform("min")).all()
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(1000, 1000 + i) for i in range(1, 50)] + [(7, 7)]
     groups = components.connected_components(spark.createDataFrame(links, "a long, b long")).toPandas()
@@ -224,22 +234,43 @@ def test_elias_fano_reads_any_span():
             assert (stored.read(a, b) == values[a:b]).all()
 
 
+def test_trie_finds_what_it_holds():
+    rng = np.random.default_rng(4)
+    for n in (0, 1, 5000):
+        # Few contexts, so that one has very many followers.
+        codes = np.unique(rng.integers(0, 5, n) << 27 | rng.integers(0, 2**14, n))
+        asked = np.r_[codes, rng.integers(0, 2**30, 500), [2**54 - 1]]
+        held = dict(zip(codes.tolist(), range(len(codes)), strict=True))
+        found = lm.Trie(codes, np.arange(len(codes)), 27).look_up(asked, -1, run=100)
+        assert found.tolist() == [held.get(x, -1) for x in asked.tolist()]
+
+
 def test_scores_match_plain_counts(docs):
     learn = F.col("doc_id") % 5 != 1
-    found = lm.score_texts(docs, learn, 0.2).toPandas()
+    found = lm.score_texts(docs, learn, 3.0).toPandas()
     rows = docs.withColumn("learn", F.coalesce(learn, F.lit(False))).toPandas()
-    texts = [lm.tokens(x) for x in rows["text"]]
-    taught = [t for t, x in zip(texts, rows["learn"], strict=True) if x]
-    single, pairs = Counter(w for t in taught for w in t), Counter(p for t in taught for p in itertools.pairwise([lm.START, *t]))
-    n, v = sum(single.values()), len(single)
-    alone = lambda w: (single[w] + 0.5) / (n + 0.5 * (v + 1))
-    seen = single | {lm.START: len(taught)}
-    both = lambda c, w: 0.2 * pairs[c, w] / seen[c] + 0.8 * alone(w) if seen.get(c) else alone(w)
-    base = sorted(sum(math.log10(alone(w)) for w in t) for t in texts)
-    score = sorted(sum(math.log10(both(c, w)) for c, w in itertools.pairwise([lm.START, *t])) for t in texts)
-    assert np.allclose(sorted(found["base_score"]), base) and np.allclose(sorted(found["score"]), score, rtol=1e-3)
+    texts = [["^", "^", *re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), x or "")), "$ "] for x in rows["text"]]
+    seen, contexts = Counter(), Counter()
+    for t in itertools.compress(texts, rows["learn"]):
+        for i, k in itertools.product(range(2, len(t)), range(3)):
+            seen[tuple(t[i - k : i + 1])] += 1
+            contexts[tuple(t[i - k : i])] += 1
+    n, v = contexts[()], sum(len(x) == 1 for x in seen)
+
+    def chance(context, word):
+        if not context:
+            return (seen[word,] + 0.5) / (n + 0.5 * (v + 1))
+        return (seen[*context, word] + 3 * chance(context[1:], word)) / (contexts[context] + 3)
+
+    def total(words):
+        return sorted(sum(math.log10(chance(tuple(t[i - words : i]), t[i])) for i in range(2, len(t))) for t in texts)
+
+    assert np.allclose(sorted(found["base_score"]), total(0)) and np.allclose(sorted(found["score"]), total(2), rtol=1e-3)
+    assert sorted(found["n_known"]) == sorted(sum(seen[w,] > 0 for w in t[2:]) for t in texts)
     assert set(found["train_tokens"]) == {n}
     assert lm.score_texts(docs.limit(0), F.lit(True)).count() == 0
+    untaught = lm.score_texts(docs, F.lit(False)).toPandas()
+    assert (untaught["score"].abs() < 1e-9).all() and set(untaught["n_known"]) == {0}
 
 
 def test_archive_round_trip(spark, scratch):

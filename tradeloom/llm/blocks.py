@@ -1,28 +1,28 @@
-"""Looking up every distinct word of a corpus once, from blocks of documents.
+"""Documents in blocks, and packed numbers, for lookups in a table too large for one task.
 
-Sending each word of each document through a shuffle would move several times the
-input. Here documents are gathered into blocks of some million characters. A block
-sends each of its distinct words once, to the shard that owns the word; the shard
-answers for all blocks, and the answers meet the block's documents again, where words
-are places in the block's list. Packed numbers keep these parcels small.
+Sending each word of each document through a shuffle would move several times the input.
+Here documents are gathered into blocks. A block sends each distinct entry once, to the shard
+that owns it; the shard answers for all blocks, and the answers meet the block's documents
+again. Packed numbers keep these parcels small.
 
-Blocks and shards have bounded size: more text makes more blocks, and a frequent word
-occurs once per block. Both sides are pure functions of the table, so lost executors
-only repeat their own blocks; the table must give the same rows when read again, and a
-block whose answers do not fit its words stops the job.
+Both sides are pure functions of the table, so lost executors only repeat their own blocks;
+the table must give the same rows when read again, and a block whose answers do not fit its
+entries must stop the job.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 
-BLOCK_CHARS = 3_000_000
+from tradeloom.llm.phrases import slices
+
+BLOCK_CHARS = 8_000_000
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -36,41 +36,15 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<i8").reshape(-1)
 
 
-def pack_words(words: list[bytes]) -> bytes:
-    """Words hold no line break, as they were split at white space."""
-    return zstandard.ZstdCompressor(level=1).compress(b"\n".join(words))
-
-
-def unpack_words(packed: bytes) -> list[bytes]:
-    joined = zstandard.ZstdDecompressor().decompress(packed)
-    return joined.split(b"\n") if joined else []
-
-
-def blocks(batches: Iterator[pd.DataFrame], chars: int = BLOCK_CHARS) -> Iterator[tuple[int, pd.DataFrame]]:
-    """Consecutive rows with about so many characters of text together, and the block's number."""
+def blocks(batches: Iterator[pa.RecordBatch], chars: int = BLOCK_CHARS) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Consecutive rows with up to about so many characters of text together, and the block's number."""
     number, held, size = TaskContext.get().partitionId() << 32, [], 0
-    for batch in batches:
-        lengths = batch["text"].str.len().fillna(0).to_numpy(int)
-        while len(batch):
-            take = int(np.searchsorted(np.cumsum(lengths), chars - size)) + 1
-            held.append(batch.iloc[:take])
-            size += int(lengths[:take].sum())
-            batch, lengths = batch.iloc[take:], lengths[take:]
-            if size >= chars:
-                yield number, pd.concat(held, ignore_index=True)
-                number, held, size = number + 1, [], 0
+    for part in slices(batches, chars):
+        length = pc.sum(pc.utf8_length(part["text"])).as_py() or 0
+        if held and size + length > chars:
+            yield number, pa.concat_batches(held)
+            number, held, size = number + 1, [], 0
+        held.append(part)
+        size += length
     if held:
-        yield number, pd.concat(held, ignore_index=True)
-
-
-def place_words(texts: list[list[bytes]], shards: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """The distinct words by shard, where each shard's words start, and the place of every word."""
-    first: dict[bytes, int] = {}
-    places = np.fromiter((first.setdefault(w, len(first)) for words in texts for w in words), np.int64)
-    words = list(first)
-    shard = np.fromiter((crc32(w) % shards for w in words), np.int64, len(words))
-    order = np.argsort(shard, kind="stable")
-    moved = np.empty(len(words), np.int64)
-    moved[order] = np.arange(len(words))
-    starts = np.searchsorted(shard[order], np.arange(shards + 1))
-    return [words[i] for i in order.tolist()], starts, moved[places]
+        yield number, pa.concat_batches(held)

@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tradeloom.llm.components import connected_components
-from tradeloom.session import work_dir
+from tradeloom.llm.frequent import join_counted
+from tradeloom.session import settle
 
 FAN = 16
 BLOCK = 4096
@@ -168,16 +169,17 @@ def linked_fingerprints(distinct: DataFrame, limit: int) -> DataFrame:
 
 def near_copies(docs: DataFrame, shingle: int = 4, limit: int = 4) -> DataFrame:
     """doc_id, text_hash, fingerprint and group (any fingerprint of the group) of every document."""
-    work_dir(docs.sparkSession)
-    rows = fingerprints(docs, shingle).checkpoint()
-    groups = connected_components(linked_fingerprints(rows.select("fingerprint").distinct(), limit))
-    found = rows.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    return found.select("doc_id", "text_hash", "fingerprint", F.coalesce("group", "fingerprint").alias("group"))
+    rows = settle(fingerprints(docs, shingle))
+    distinct = settle(rows.groupBy("fingerprint").agg(F.count("*").alias("n")))
+    groups = connected_components(linked_fingerprints(distinct.select("fingerprint"), limit))
+    grouped = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    found = join_counted(rows, grouped.select("fingerprint", F.coalesce("group", "fingerprint").alias("group"), "n"), "fingerprint")
+    return found.select("doc_id", "text_hash", "fingerprint", "group")
 
 
 def with_component_ids(found: DataFrame) -> DataFrame:
     """Adds the smallest doc_id of each group as component_id."""
-    return found.join(found.groupBy("group").agg(F.min("doc_id").alias("component_id")), "group")
+    return join_counted(found, found.groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n")), "group")
 
 
 def keep_one_copy(docs: DataFrame, shingle: int = 4, limit: int = 4) -> DataFrame:

@@ -7,9 +7,8 @@ Among records with equal payloads, that with the largest page_id is the response
 the others are revisits that refer to it.
 
 Defined results: null html is an empty payload; repeated rows give repeated records,
-with one stored payload; a null page_id is smaller than any other. Headers are small, so
-a payload shared by a third of all pages means many short rows, which are counted
-before the shuffle and which Spark splits in joins.
+with one stored payload; a null page_id is smaller than any other. The records of a payload
+that very many pages share are not brought together: each task is told which is the response.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from tradeloom.llm.frequent import join_counted
 from tradeloom.llm.stored import stored
 
 
@@ -52,9 +52,8 @@ def write_archive(pages: DataFrame, path: str, captured: datetime | None = None)
     once = rows.select("digest", pack("payload").alias("packed")).dropDuplicates(["digest"])
     once.write.option("compression", "uncompressed").parquet(f"{path}/payloads")
 
-    heads = rows.select("page_id", "url", "digest", F.octet_length("payload").alias("bytes"), base32_sha1(F.col("payload")).alias("sha1"))
-    # Read from files, so that a payload shared by very many pages can be split over tasks.
-    latest = stored(heads.groupBy("digest").agg(F.max("page_id").alias("latest")), "latest-records")
+    heads = stored(rows.select("page_id", "url", "digest", F.octet_length("payload").alias("bytes"), base32_sha1(F.col("payload")).alias("sha1")), "record-heads")
+    latest = heads.groupBy("digest").agg(F.max("page_id").alias("latest"), F.count("*").alias("n"))
     first = F.col("page_id").eqNullSafe(F.col("latest"))
     date = (captured or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("bytes"), F.lit("\r\n\r\n"))
@@ -71,7 +70,7 @@ def write_archive(pages: DataFrame, path: str, captured: datetime | None = None)
         F.concat(F.lit("Content-Length: "), F.octet_length(http) + F.when(first, F.col("bytes")).otherwise(0)),
     ]
     header = F.concat(F.concat_ws("\r\n", *lines), F.lit("\r\n\r\n"), http)
-    heads.join(latest, "digest").select("page_id", "digest", header.alias("header")).write.parquet(f"{path}/records")
+    join_counted(heads, latest, "digest").select("page_id", "digest", header.alias("header")).write.parquet(f"{path}/records")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
