@@ -187,6 +187,33 @@ def test_neighbours_recall(spark):
     assert neighbours.nearest(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbour_index_prunes():
+    x = np.random.default_rng(2).normal(size=(4000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    codes = neighbours.RotatedCodes.fit(x, 10, 0.95)
+    index, probed, reranked, hits = neighbours.WordIndex(codes.encode(x)), 0, 0, 0
+    for v, code in zip(x[:50], index.codes, strict=False):
+        apart = np.bitwise_count(index.codes ^ code).sum(1, dtype=int)
+        for reach in (codes.reach, 100):
+            assert set(np.flatnonzero(apart <= reach)) <= set(index.probe(code, reach))
+        found = index.within(code, codes.reach, codes.radius)
+        probed, reranked = probed + len(index.probe(code, codes.reach)), reranked + len(found)
+        hits += len(np.intersect1d(found, np.argsort(((x - v) ** 2).sum(1))[1:11]))
+    assert hits >= 450 and probed < 0.4 * 50 * len(x) and reranked < 0.1 * 50 * len(x)
+
+
+def test_neighbours_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAST_ROWS", 50)
+    monkeypatch.setattr(neighbours, "MOST_ROWS", 60)
+    monkeypatch.setattr(neighbours, "MOST_QUERIES", 20)
+    x = np.random.default_rng(3).normal(size=(700, 8))
+    df = spark.createDataFrame([(i, v.tolist(), "clash") for i, v in enumerate(x)], "vec_id long, embedding array<double>, block string")
+    found = neighbours.nearest(df, F.col("vec_id") % 10 == 0, k=3).toPandas()
+    assert found.groupby("query_id")["rank"].apply(lambda r: sorted(r) == [1, 2, 3]).all() and len(found) == 210
+    near = {q: set(np.argsort(((x - x[q]) ** 2).sum(1))[1:4]) for q in range(0, 700, 10)}
+    assert sum(v in near[q] for q, v in zip(found["query_id"], found["vec_id"], strict=True)) >= 189
+
+
 def test_language_by_compression(spark, docs):
     # Two made-up languages, each with syllables of its own.
     syllables = {"xa": ["bada", "cefo", "gahe", "dibo", "fegu"], "xb": ["mono", "perq", "stur", "nopi", "tasp"]}
