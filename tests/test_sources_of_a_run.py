@@ -10,6 +10,7 @@ from tradeloom.plans import prepare
 from tradeloom.plans.inputs import TradeTables, land_by_year, load_tables
 from tradeloom.plans.options import ALL_YEARS, PanelOptions
 from tradeloom.plans.run import run_trade_panel
+from tradeloom.sources import sinks
 from tradeloom.sources.sinks import write_table
 from tradeloom.sources.tables import read_csv_table
 
@@ -45,6 +46,15 @@ def test_csv_keeps_every_text(spark, scratch):
     assert same_rows(df.collect(), read_csv_table(spark, f"{scratch}/t.csv", "a string, b string, n double").collect())
 
 
+def test_csv_files_do_not_grow_with_the_table(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_ROWS", 10)
+    df = spark.range(95).selectExpr("id", "concat('two\nlines ', id) AS note").coalesce(1)
+    write_table(df, f"{scratch}/t.csv", "csv")
+    found = read_csv_table(spark, f"{scratch}/t.csv", "id long, note string")
+    assert same_rows(df.collect(), found.collect())
+    assert max(r["count"] for r in found.groupBy("_metadata.file_path").count().collect()) == 10
+
+
 def test_one_year_reads_one_partition(spark, data_dir, scratch):
     flows = load_tables(spark, os.path.join(data_dir, "sf0.001")).trade_flows
     write_table(flows, f"{scratch}/trade_flows.parquet")
