@@ -51,3 +51,20 @@ def test_equals_a_plain_count(spark, monkeypatch):
         assert want and same_rows(want, found.collect())
     assert phrases.collocations(docs.limit(0)).count() == 0
     assert phrases.collocations(docs, least=10**6).count() == 0
+
+
+def test_rare_pairs_are_not_spelled_out(spark, monkeypatch):
+    spelled = spark.sparkContext.accumulator(0)
+
+    class Counting(phrases.Words):
+        def counted(self, at, words):
+            found = super().counted(at, words)
+            spelled.add(len(found) if words > 1 else 0)
+            return found
+
+    monkeypatch.setattr(phrases, "Words", Counting)
+    # Made-up texts: 60 frequent words, each pair of which stands together once or twice, and one frequent pair.
+    rows = [(f"w{i} w{j}, new york", "en") for i in range(60) for j in range(60)]
+    single, found = phrases.count_phrases(spark.createDataFrame(rows, "text string, lang string").coalesce(1), 30)
+    assert [tuple(r) for r in found.collect()] == [("en", "new york", 3600)]
+    assert single.count() == 62 and spelled.value < 100

@@ -1,10 +1,10 @@
 """Phrases whose words stand together more often than their parts would suggest.
 
-Phrases are counted level by level: words, then pairs, then longer ones. A phrase can only be
-frequent if all its parts are, so each level leaves out what the one before has ruled out.
-What is frequent is known to the tasks by a filter of fixed size; where it takes a rare
-phrase for a frequent one, the phrase is counted and then found rare, so counts are exact
-however large the corpus.
+Phrases are counted level by level: words, then pairs by their hashes alone, then all phrases that
+are left. A phrase can only be frequent if all its parts are, so each level leaves out what the one
+before has ruled out. What is frequent is known to the tasks by a filter of fixed size; where it or
+a shared hash takes a rare phrase for a frequent one, the phrase is counted and then found rare,
+so counts are exact however large the corpus.
 
 The counts are then read as sorted streams and merged in step: in prefix order a phrase meets
 the counts of its first words, in suffix order those of its last ones, and in both the
@@ -33,7 +33,7 @@ SLICE_CHARS = 4_000_000
 #: The filter has two to this power bits, 8 MB.
 FILTER_BITS = 26
 
-COUNTS = "lang string, phrase string, words int, n long"
+COUNTS = "lang string, phrase string, n long"
 
 #: Ends every piece of a text. It can't be a word, as texts are split there.
 BREAK = "."
@@ -51,7 +51,7 @@ def slices(batches: Iterator[pa.RecordBatch], chars: int = SLICE_CHARS) -> Itera
 
 
 class Words:
-    """The words of some texts in a row, as numbers, with the language and hash of each."""
+    """The words of some texts in a row, as numbers, with the language of each."""
 
     def __init__(self, batch: pa.RecordBatch):
         texts = pc.ascii_lower(pc.fill_null(batch["text"], ""))
@@ -66,25 +66,21 @@ class Words:
         self.codes, self.lang = codes[~blank], lang[~blank].astype(np.int64)
         self.inside = ~pc.equal(self.spelling, BREAK).to_numpy(zero_copy_only=False)[self.codes]
 
-    def hashes(self) -> np.ndarray:
-        """A hash of each word here, its language included."""
-        of_word, of_lang = hashed(self.spelling), hashed(self.langs)
-        return chained(of_lang[self.lang], of_word[self.codes])
-
     def counted(self, at: np.ndarray, words: int) -> pa.RecordBatch:
         """How often each phrase of so many words stands at the places ``at``."""
-        base, levels = len(self.spelling), []
-        keys = self.lang[at]
+        keys, size = self.lang[at], len(self.langs)
         for i in range(words):
-            distinct, keys = np.unique(keys * base + self.codes[at + i], return_inverse=True)
-            levels.append(distinct)
-        n, spelled = np.bincount(keys, minlength=len(distinct)), []
-        up = np.arange(len(distinct))
-        for distinct in reversed(levels):
-            up, word = np.divmod(distinct[up], base)
-            spelled.insert(0, self.spelling.take(pa.array(word)))
+            if size * len(self.spelling) >= 1 << 63:
+                distinct, keys = np.unique(keys, return_inverse=True)
+                size = len(distinct)
+            keys = keys * len(self.spelling) + self.codes[at + i]
+            size *= len(self.spelling)
+        order = np.argsort(keys)
+        first = np.flatnonzero(np.diff(keys[order], prepend=-1))
+        n, place = np.diff(first, append=len(at)), at[order[first]]
+        spelled = [self.spelling.take(pa.array(self.codes[place + i])) for i in range(words)]
         phrases = pc.binary_join_element_wise(*spelled, " ") if words > 1 else spelled[0]
-        return pa.RecordBatch.from_arrays([self.langs.take(pa.array(up)), phrases, pa.array(np.full(len(n), words, np.int32)), pa.array(n)], ["lang", "phrase", "words", "n"])
+        return pa.RecordBatch.from_arrays([self.langs.take(pa.array(self.lang[place])), phrases, pa.array(n)], ["lang", "phrase", "n"])
 
 
 def hashed(texts: pa.Array) -> np.ndarray:
@@ -107,59 +103,68 @@ def passes(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (known[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
 
 
-def frequent_filter(counts: DataFrame) -> np.ndarray:
-    """The filter of all phrases in ``counts``, put together by Spark from bitmaps."""
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = hashed(batch["lang"])
-            words = pc.split_pattern(batch["phrase"], " ")
-            for i in range(batch["words"][0].as_py() if len(batch) else 0):
-                found = chained(found, hashed(pc.list_element(words, i)))
-            # Spark's bitmaps number their bits from one.
-            yield pa.RecordBatch.from_arrays([pa.array(filter_place(found) + 1)], ["place"])
-
-    bits = counts.mapInArrow(places, "place long").groupBy(F.bitmap_bucket_number("place").alias("part"))
+def filter_of(places: DataFrame) -> np.ndarray:
+    """The filter with the bits in column ``place`` set, put together by Spark from bitmaps."""
+    # Spark's bitmaps number their bits from one.
+    bit = F.col("place") + 1
     known = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    for part, bitmap in bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place"))).collect():
+    for part, bitmap in places.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit))).collect():
         known[(part - 1) * len(bitmap) : part * len(bitmap)] = np.frombuffer(bitmap, np.uint8)
     return known
 
 
+def places_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array(filter_place(chained(hashed(batch["lang"]), hashed(batch["phrase"]))))], ["place"])
+
+
+def places_of_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array(filter_place(batch["hash"].to_numpy().view(np.uint64)))], ["place"])
+
+
 def count_phrases(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """Counts of all words, and of the phrases of two to four words that occur ``least`` times or more."""
     spark = texts.sparkSession
 
-    def counts(count, name: str, least: int) -> DataFrame:
+    def counts(count, columns: str, *keys: str) -> DataFrame:
         def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in slices(batches):
                 yield from count(Words(part))
 
-        rows = texts.mapInArrow(counted, COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-        return stored(rows.where(F.col("n") >= least), name)
+        return texts.mapInArrow(counted, columns).groupBy(*keys).agg(F.sum("n").alias("n"))
 
-    single = counts(lambda w: [w.counted(np.flatnonzero(w.inside), 1)], "words", 1)
-    known_words = spark.sparkContext.broadcast(frequent_filter(single.where(F.col("n") >= least)))
+    frequent = F.col("n") >= least
+    single = stored(counts(lambda w: [w.counted(np.flatnonzero(w.inside), 1)], COUNTS, "lang", "phrase"), "words")
+    known_words = spark.sparkContext.broadcast(filter_of(single.where(frequent).mapInArrow(places_of_words, "place long")))
 
-    def pair_places(w: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Where two words that may be frequent stand side by side, and the hashes of all words."""
-        hashes = w.hashes()
+    def pairs(w: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Where two words that may be frequent stand side by side, and the hash of each such pair."""
+        of_word = hashed(w.spelling)[w.codes]
+        hashes = chained(hashed(w.langs)[w.lang], of_word)
         good = w.inside & passes(known_words.value, hashes)
-        return np.flatnonzero(good[:-1] & good[1:]), hashes
+        at = np.flatnonzero(good[:-1] & good[1:])
+        # 40 bits tell nearly all pairs apart, and keep the shuffle of their counts small.
+        return at, chained(hashes[at], of_word[at + 1]) >> np.uint64(24)
+
+    def pair_hashes(w: Words) -> Iterator[pa.RecordBatch]:
+        found, n = np.unique(pairs(w)[1], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
 
-    pairs = counts(lambda w: [w.counted(pair_places(w)[0], 2)], "pairs", least)
-    known_pairs = spark.sparkContext.broadcast(frequent_filter(pairs))
+    hashes = counts(pair_hashes, "hash long, n long", "hash").where(frequent).select("hash")
+    known_pairs = spark.sparkContext.broadcast(filter_of(hashes.mapInArrow(places_of_hashes, "place long")))
 
-    def longer(w: Words) -> Iterator[pa.RecordBatch]:
-        at, hashes = pair_places(w)
-        second = hashed(w.spelling)[w.codes[at + 1]]
+    def phrases(w: Words) -> Iterator[pa.RecordBatch]:
+        at, hashes = pairs(w)
+        at = at[passes(known_pairs.value, hashes)]
         good = np.zeros(len(w.codes) + 2, bool)
-        good[at[passes(known_pairs.value, chained(hashes[at], second))]] = True
+        good[at] = True
         three = good[:-2] & good[1:-1]
+        yield w.counted(at, 2)
         yield w.counted(np.flatnonzero(three), 3)
         yield w.counted(np.flatnonzero(three & good[2:]), 4)
 
-    return single, pairs.unionByName(counts(longer, "longer", least))
+    return single, stored(counts(phrases, COUNTS, "lang", "phrase").where(frequent), "phrases")
 
 
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000, inside: float = 0.8) -> DataFrame:
@@ -172,6 +177,7 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, inside: floa
     """
     single, phrases = count_phrases(docs.select("text", F.col("lang").cast("string")), least)
     counts = single.where(F.col("n") >= least).unionByName(phrases)
+    phrases = phrases.withColumn("words", F.size(F.split("phrase", " ")))
 
     def known(part: str, name: str) -> DataFrame:
         return counts.select("lang", F.col("phrase").alias(part), F.col("n").alias(name)).hint("merge")
