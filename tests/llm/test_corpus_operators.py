@@ -10,6 +10,7 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,6 +139,18 @@ def test_encoding_equals_the_tokenizer(docs, monkeypatch, frequent):
     assert bpe.encode(docs.limit(0), TOKENIZER).count() == 0
 
 
+def test_a_rare_word_is_encoded_once(monkeypatch):
+    asked = []
+    monkeypatch.setattr(bpe, "encode_words", lambda words, _: asked.append(words.to_pylist()) or pa.array([[len(w)] for w in words.to_pylist()], pa.list_(pa.int32())))
+    known = bpe.KnownWords(pa.array(["the"]), pa.array([[7]], pa.list_(pa.int32())), None)
+    assert known.encode(pa.array(["rare", "the"])).to_pylist() == [[4], [7]]
+    assert known.encode(pa.array(["the", "other", "rare"])).to_pylist() == [[7], [5], [4]]
+    assert asked == [["rare"], ["other"]]
+    monkeypatch.setattr(bpe, "REMEMBERED", 2)
+    assert known.encode(pa.array(["rare", "the"])).to_pylist() == [[4], [7]]
+    assert asked[2:] == [["rare"]] and len(known.words) == 2
+
+
 def test_main_text_of_pages():
     # A made-up page with unclosed elements and everything that is not the article.
     page = """<html><head><title>no</title><script>var t="</p>"</script></head><body class="has-menu"><header>no</header>

@@ -3,9 +3,9 @@
 Spark splits whole texts at white space and counts the distinct words. Those with a share of all
 words that only so many can have form a table, in which each is encoded once; every task gets the
 table and puts the ids in the places of the words. A rarer word stands in few places, and is encoded
-there, once for a slice of documents: that costs less than sending it to a table and back. No merge
-crosses white space, so this gives exactly the ids of encoding the whole text. Ids are decoded by
-their places in the list of pieces, which is fixed and small.
+there, once for many documents, as each task remembers what it has met: that costs less than sending
+it to a table and back. No merge crosses white space, so this gives exactly the ids of encoding the
+whole text. Ids are decoded by their places in the list of pieces, which is fixed and small.
 
 Defined results: a null text is an empty one, without tokens; special tokens in a text
 are encoded as the tokenizer does; repeated rows and ids are all returned.
@@ -33,6 +33,9 @@ SLICE_CHARS = 2_000_000
 #: A word with more than the number of all words divided by this is in the table; there are fewer than this many.
 FREQUENT = 200_000
 
+#: A task that remembers more than so many words starts again with the table.
+REMEMBERED = 1_000_000
+
 
 def load(definition: str) -> Tokenizer:
     """A tokenizer that uses one thread, as a Spark task has one core."""
@@ -56,6 +59,27 @@ def encode_words(words: pa.Array, tokenizer: Tokenizer, at_once: int = 5_000) ->
     return pa.concat_arrays(parts)
 
 
+class KnownWords:
+    """The ids of words: those of a table, and of rarer words since they were first met."""
+
+    def __init__(self, words: pa.Array, ids: pa.ListArray, tokenizer: Tokenizer):
+        self.table = self.words, self.ids = words, ids.cast(pa.list_(pa.int32()))
+        self.tokenizer = tokenizer
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct ``words``."""
+        if len(self.words) > REMEMBERED:
+            self.words, self.ids = self.table
+        place = pc.index_in(words, value_set=self.words)
+        new = pc.is_null(place)
+        at = place.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        rare = words.filter(new)
+        at[new.to_numpy(zero_copy_only=False)] = np.arange(len(rare)) + len(self.words)
+        self.words = pa.concat_arrays([self.words, rare])
+        self.ids = pa.concat_arrays([self.ids, encode_words(rare, self.tokenizer)])
+        return self.ids.take(pa.array(at))
+
+
 def frequent_words(docs: DataFrame, definition: str) -> pa.Table:
     """The table of frequent words (word, ids)."""
 
@@ -93,17 +117,11 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, columns: str, describ
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load(definition)
         describe_words = describe(tokenizer)
-        words, ids = known.value
-        ids = ids.cast(pa.list_(pa.int32()))
+        table = KnownWords(*known.value, tokenizer)
         for part in slices(batches, SLICE_CHARS):
             lists = split_words(part["text"])
             flat = lists.flatten().dictionary_encode()
-            place = pc.index_in(flat.dictionary, value_set=words)
-            new = pc.is_null(place)
-            here = pa.concat_arrays([ids, encode_words(flat.dictionary.filter(new), tokenizer)])
-            at = place.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            at[new.to_numpy(zero_copy_only=False)] = np.arange(len(ids), len(here))
-            found = describe_words(here.take(pa.array(at)), flat.indices, lists.offsets)
+            found = describe_words(table.encode(flat.dictionary), flat.indices, lists.offsets)
             yield pa.RecordBatch.from_arrays([part["doc_id"], *found.values()], ["doc_id", *found])
 
     found = docs.select(F.col("doc_id").cast("string"), "text").mapInArrow(encode, f"doc_id string, {columns}")
